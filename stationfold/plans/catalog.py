@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.operators import geometry, registry, temporal, views
+from stationfold.operators import geometry, registry, temporal, traffic, views
 from stationfold.plans.registry import RegistryFrames
 from stationfold.sources import snapshots
 from stationfold.sources.tables import read_table
@@ -238,3 +238,101 @@ def stations_with_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corridor_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next current mainline station downstream of each one."""
     return views.corridor_neighbors(current_ordered(spark, tables_dir))
+
+
+# ---- detector facts ------------------------------------------------------------------------------------------
+
+
+def yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Truck and vehicle count sums per station and calendar year."""
+    return traffic.yearly_counts(read_table(spark, tables_dir, "daily_counts"))
+
+
+def annual_mainline_vmt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly truck and vehicle miles per located mainline station."""
+    reg = _reg(spark, tables_dir)
+    return traffic.annual_mainline_vmt(
+        traffic.yearly_counts(read_table(spark, tables_dir, "daily_counts")),
+        read_table(spark, tables_dir, "flat_stations"),
+        reg.wgs84,
+        reg.freeways,
+        reg.districts,
+        reg.types,
+    )
+
+
+def vmt_by_facility_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mainline miles per facility."""
+    return traffic.vmt_by_facility_year(annual_mainline_vmt(spark, tables_dir))
+
+
+def vmt_by_district_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mainline miles per district with the truck share."""
+    return traffic.vmt_by_district_year(annual_mainline_vmt(spark, tables_dir))
+
+
+def top_stations_by_vmt(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top mainline stations by vehicle miles per district and year."""
+    return traffic.top_stations_by_vmt(annual_mainline_vmt(spark, tables_dir), k)
+
+
+def yearly_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly volume, mean occupancy and mean speed per station from hourly data."""
+    return traffic.yearly_station_summary(read_table(spark, tables_dir, "hourly"))
+
+
+def readings_asof_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with the station version in force at its time."""
+    return traffic.readings_asof_version(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).versions)
+
+
+def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading with lane totals and its lane configuration."""
+    return traffic.enriched_readings(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).versions)
+
+
+def daily_observed_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, volume and mean observed lane share per station and day."""
+    return traffic.daily_observed_fraction(enriched_readings(spark, tables_dir))
+
+
+def over_reporting_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations reporting more lanes than configured."""
+    return traffic.over_reporting_lanes(enriched_readings(spark, tables_dir))
+
+
+def readings_unknown_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that send readings but are not in the registry."""
+    return traffic.readings_unknown_stations(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).stations)
+
+
+def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings stored more than once."""
+    return traffic.duplicate_readings(read_table(spark, tables_dir, "readings"))
+
+
+def daily_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily vehicle counts against summed five-minute volumes."""
+    return traffic.daily_count_reconciliation(
+        read_table(spark, tables_dir, "daily_counts"), daily_observed_fraction(spark, tables_dir)
+    )
+
+
+def hourly_station_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly volume per station from five-minute readings."""
+    return traffic.hourly_station_volume(read_table(spark, tables_dir, "readings"))
+
+
+def facility_hourly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly volume per freeway facility."""
+    return traffic.facility_hourly_volume(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).freeways)
+
+
+def approx_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 85th percentile speed per facility and hour of day."""
+    return traffic.approx_speed_percentiles(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).freeways)
+
+
+def approx_reporting_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of stations reporting per district and day."""
+    return traffic.approx_reporting_stations(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).districts)
