@@ -7,7 +7,7 @@ the stored form keeps the prefix and the number rounded to three places.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2**27 + 1, the splitting constant of Dekker's exact product for doubles.
@@ -61,6 +61,51 @@ def trim_postmile(state_pm: Column) -> Column:
     ).otherwise(F.concat(prefix, number))
 
 
+def with_trimmed_postmile(df: DataFrame, source: str, target: str) -> DataFrame:
+    """``df`` plus ``target``, :func:`trim_postmile` of ``source``, computed in staged projections.
+
+    The rounding refers to the numeral several times; staging it keeps each
+    intermediate a column evaluated once per row, so the whole projection stays
+    small enough for generated code.
+    """
+    cols = df.columns
+    state_pm = F.col(source)
+    staged = df.select(
+        *cols,
+        F.regexp_replace(F.regexp_extract(state_pm, r"^([^0-9]*)", 1), r"\.$", "").alias("_pm_prefix"),
+        F.regexp_extract(state_pm, r"^[^0-9]*?(\.[0-9]+|[0-9]+(?:\.[0-9]*)?)", 1).try_cast("double").alias("_pm_x"),
+    )
+    staged = staged.select(
+        "*",
+        (F.col("_pm_x") * F.lit(1000.0)).alias("_pm_p"),
+        (F.col("_pm_x") * F.lit(_DEKKER_SPLIT)).alias("_pm_t"),
+    )
+    staged = staged.select("*", (F.col("_pm_t") - (F.col("_pm_t") - F.col("_pm_x"))).alias("_pm_hi"))
+    x, p, hi = F.col("_pm_x"), F.col("_pm_p"), F.col("_pm_hi")
+    staged = staged.select(
+        "*",
+        ((hi * F.lit(1000.0) - p) + (x - hi) * F.lit(1000.0)).alias("_pm_err"),
+        ((p - F.floor(p)) == F.lit(0.5)).alias("_pm_half"),
+    )
+    half, err = F.col("_pm_half"), F.col("_pm_err")
+    staged = staged.select(
+        "*",
+        F.when(half & (err > 0), F.ceil(p)).when(half & (err < 0), F.floor(p)).otherwise(F.rint(p)).cast("long").alias("_pm_k"),
+    )
+    k = F.col("_pm_k")
+    number = F.regexp_replace(
+        F.concat((k / 1000).cast("long").cast("string"), F.lit("."), F.lpad((k % 1000).cast("string"), 3, "0")),
+        r"0+$",
+        "",
+    )
+    trimmed = (
+        F.when(state_pm.isNull(), F.lit(None).cast("string"))
+        .when(~state_pm.rlike("[0-9]"), F.lit("0."))
+        .otherwise(F.concat(F.col("_pm_prefix"), number))
+    )
+    return staged.select(*cols, trimmed.alias(target))
+
+
 def postmile_numeric(cal_pm: Column) -> Column:
     """Numeric postmile: drop every character but digits, ``.`` and ``^``, then read it.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationfold.functions.postmile import trim_postmile
+from stationfold.functions.postmile import with_trimmed_postmile
 from stationfold.functions.text import station_name
 
 # Station type codes and their descriptions, in code order.
@@ -46,13 +46,14 @@ def normalize_rows(scanned: DataFrame) -> DataFrame:
     Rows whose id is NULL or 0 are dropped. The name falls back through the user
     ids, the postmile is trimmed, and zero coordinates and lengths become NULL.
     """
-    return scanned.where(F.col("station_id").isNotNull() & (F.col("station_id") != 0)).select(
+    usable = scanned.where(F.col("station_id").isNotNull() & (F.col("station_id") != 0))
+    return with_trimmed_postmile(usable, "state_pm", "cal_pm").select(
         "file_path",
         "line_no",
         "version",
         "station_id",
         station_name(*[F.col(c) for c in ["name", "user_id_1", "user_id_2", "user_id_3", "user_id_4"]]).alias("name"),
-        trim_postmile(F.col("state_pm")).alias("cal_pm"),
+        "cal_pm",
         "abs_pm",
         F.nullif(F.col("latitude"), F.lit(0)).alias("latitude"),
         F.nullif(F.col("longitude"), F.lit(0)).alias("longitude"),
@@ -87,18 +88,24 @@ def with_reasons(normalized: DataFrame) -> DataFrame:
     return normalized.withColumn("reasons", rejection_reasons())
 
 
+def quarantined_of(flagged: DataFrame) -> DataFrame:
+    """Rows of :func:`with_reasons` output that break at least one rule."""
+    return flagged.where(F.size("reasons") > 0).select("file_path", "line_no", "station_id", "version", "reasons")
+
+
+def accepted_of(flagged: DataFrame) -> DataFrame:
+    """Rows of :func:`with_reasons` output that break no rule."""
+    return flagged.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
+
+
 def quarantined_rows(normalized: DataFrame) -> DataFrame:
     """Rows that cannot be stored, with every reason; the rest of their file still loads."""
-    return (
-        with_reasons(normalized)
-        .where(F.size("reasons") > 0)
-        .select("file_path", "line_no", "station_id", "version", "reasons")
-    )
+    return quarantined_of(with_reasons(normalized))
 
 
 def accepted_rows(normalized: DataFrame) -> DataFrame:
     """Rows that break no storage rule: the only rows that feed the registry."""
-    return with_reasons(normalized).where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
+    return accepted_of(with_reasons(normalized))
 
 
 def by_station(accepted: DataFrame) -> DataFrame:
@@ -112,9 +119,3 @@ def by_station(accepted: DataFrame) -> DataFrame:
     return accepted.repartition("station_id")
 
 
-def split_rows(normalized: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantined) from one evaluation of the rules."""
-    flagged = with_reasons(normalized)
-    good = flagged.where(F.size("reasons") == 0).select(*NORMALIZED_COLUMNS)
-    bad = flagged.where(F.size("reasons") > 0).select("file_path", "line_no", "station_id", "version", "reasons")
-    return good, bad

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.operators import geometry, registry, temporal, traffic, views
+from stationfold.operators import geometry, quality, registry, rows, temporal, traffic, views
+from stationfold.plans import migrations, store
 from stationfold.plans.registry import RegistryFrames
-from stationfold.sources import snapshots
+from stationfold.session import work_dir
+from stationfold.sources import ledger, snapshots
 from stationfold.sources.tables import read_table
 
 
@@ -58,8 +60,36 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reparse_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The registry folded from every snapshot file, whatever the ledger holds."""
-    return _reg(spark, tables_dir).stations
+    """Rebuild the whole registry from every snapshot file, ignoring the ledger.
+
+    Publishes one new generation in a fresh store under the session's checkpoint
+    folder and rewrites the ledger for every file read; returns its stations.
+    """
+    files = read_table(spark, tables_dir, "snapshot_files")
+    result = store.load_snapshots(spark, files, work_dir(spark, "registry-store"), reparse=True)
+    return result.stations
+
+
+def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest ledger after a load of the pending files."""
+    reg = _reg(spark, tables_dir)
+    old = read_table(spark, tables_dir, "ledger")
+    pending = ledger.pending_files(reg.candidates, old)
+    todo = reg.candidates.join(pending.select("path"), "path", "left_semi")
+    scanned = snapshots.scan_snapshots(todo)
+    bad = rows.quarantined_rows(rows.normalize_rows(scanned))
+    return ledger.updated_ledger(old, ledger.file_outcomes(todo, scanned, bad))
+
+
+def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files a load must still read according to the ledger."""
+    return ledger.pending_files(_reg(spark, tables_dir).candidates, read_table(spark, tables_dir, "ledger"))
+
+
+def new_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations the next incremental load registers for the first time."""
+    reg = _reg(spark, tables_dir)
+    return ledger.new_stations(reg.candidates, read_table(spark, tables_dir, "ledger"), reg.accepted)
 
 
 def latest_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,3 +366,94 @@ def approx_speed_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_reporting_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate number of stations reporting per district and day."""
     return traffic.approx_reporting_stations(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).districts)
+
+
+# ---- data quality --------------------------------------------------------------------------------------------
+
+
+def check_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values occurring more than once in tables whose key must be unique."""
+    reg = _reg(spark, tables_dir)
+
+    def t(name: str) -> DataFrame:
+        return read_table(spark, tables_dir, name)
+
+    return quality.check_unique_keys(
+        {
+            "snapshot_files": (t("snapshot_files"), ["path"]),
+            "flat_stations": (t("flat_stations"), ["station_id"]),
+            "corrections": (t("corrections"), ["station_id"]),
+            "ledger": (t("ledger"), ["digest"]),
+            "station_types": (t("station_types"), ["id"]),
+            "has_data": (t("has_data"), ["station_id"]),
+            "station_versions": (reg.versions, ["station_id", "version"]),
+            "station_points": (reg.points, ["station_id", "srid"]),
+            "station_points.gid": (reg.points, ["gid"]),
+        }
+    )
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station ids in detector and side tables that have no registry station."""
+    children = {
+        name: read_table(spark, tables_dir, name)
+        for name in ["readings", "hourly", "daily_counts", "has_data", "flat_stations", "corrections"]
+    }
+    return quality.check_foreign_keys(children, _reg(spark, tables_dir).stations)
+
+
+def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing required values and over-long text in the registry and the flat table."""
+    reg = _reg(spark, tables_dir)
+    return quality.check_required_fields(reg.stations, reg.versions, read_table(spark, tables_dir, "flat_stations"))
+
+
+def check_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored points that are not valid two-dimensional points in their reference system."""
+    return quality.check_geometry(corrected_station_points(spark, tables_dir))
+
+
+def delete_with_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete retired stations and stations unknown to the registry, with cascades to detector facts.
+
+    Retired stations still have history, freeway and point links, so their
+    deletion is reported as blocked; ids known only to the fact tables are
+    removed from every fact table. The rewritten fact tables are written to a
+    fresh folder under the session's checkpoint folder; the report is returned.
+    """
+    reg = _reg(spark, tables_dir)
+    facts = {name: read_table(spark, tables_dir, name) for name in ["readings", "hourly", "daily_counts", "has_data"]}
+    unknown = traffic.readings_unknown_stations(facts["readings"], reg.stations).select("station_id")
+    doomed = reg.retirements.select("station_id").unionByName(unknown)
+    links = {"history": reg.versions, "freeway": reg.freeways, "point": reg.points}
+    report, kept = quality.delete_with_dependents(doomed, links, facts)
+    root = work_dir(spark, "facts-after-delete")
+    for name, df in kept.items():
+        df.write.parquet(f"{root}/{name}")
+    return report
+
+
+# ---- table sets ----------------------------------------------------------------------------------------------
+
+
+def write_normalised_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the registry as the twelve normalised tables of older stores; returns their row counts."""
+    reg = _reg(spark, tables_dir)
+    tables = migrations.normalised_tables(
+        reg.stations,
+        reg.versions,
+        reg.districts,
+        reg.freeways,
+        reg.types,
+        registry.freeway_dimension(reg.accepted),
+        registry.station_type_codes(spark, read_table(spark, tables_dir, "station_types")),
+        reg.points,
+    )
+    return migrations.write_tables(spark, tables, work_dir(spark, "normalised-registry"))
+
+
+def widen_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite every table carrying a station key with 64-bit keys; returns the migrated columns."""
+    names = ["flat_stations", "has_data", "daily_counts", "hourly", "readings", "corrections"]
+    sources = {name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names}
+    return migrations.widen_station_ids(spark, sources, work_dir(spark, "widened"))

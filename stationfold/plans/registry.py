@@ -41,18 +41,23 @@ class RegistryFrames:
     def normalized(self) -> DataFrame:
         return rows.normalize_rows(self.scanned)
 
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """Normalised rows with their rejection reasons, written once per query.
+
+        Every registry frame derives from these rows; writing them to the shared
+        checkpoint folder scans the files once and cuts lineage.
+        """
+        flagged = rows.with_reasons(self.normalized)
+        return materialize(self.spark, flagged, "flagged-rows") if self.materialize else flagged
+
     @cached_property
     def accepted(self) -> DataFrame:
-        accepted = rows.accepted_rows(self.normalized)
-        if not self.materialize:
-            return rows.by_station(accepted)
-        # Every registry frame derives from these rows; writing them once to the
-        # shared checkpoint folder scans the files once per query and cuts lineage.
-        return materialize(self.spark, accepted, "accepted-rows")
+        return rows.accepted_of(self.flagged)
 
     @cached_property
     def quarantined(self) -> DataFrame:
-        return rows.quarantined_rows(self.normalized)
+        return rows.quarantined_of(self.flagged)
 
     @cached_property
     def stations(self) -> DataFrame:
