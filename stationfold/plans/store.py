@@ -130,8 +130,15 @@ def load_snapshots(
     store = RegistryStore(spark, root)
     old_ledger = ledger if ledger is not None else (store.ledger() or _empty_ledger(spark))
     candidates = snapshots.snapshot_candidates(files)
-    pending = ledger_ops.pending_files(candidates, old_ledger, reparse)
-    todo = candidates.join(pending.select("path"), "path", "left_semi")
+    pending = ledger_ops.pending_files(candidates, old_ledger, reparse).select("path")
+    log = store.row_log()
+    if log is not None and not reparse:
+        # A copy of an already loaded file that sorts first by path takes over its
+        # content, as it would have in a load of all files at once.
+        loaded = log.groupBy("digest").agg(F.min("file_path").alias("loaded_path"))
+        takeover = candidates.join(loaded, "digest").where(F.col("path") < F.col("loaded_path")).select("path")
+        pending = pending.unionByName(takeover).distinct()
+    todo = candidates.join(pending, "path", "left_semi")
     n_files = todo.count()
     previous = store.latest_generation("registry")
     if n_files == 0:

@@ -10,16 +10,16 @@ with one header line and 18 fields bound by position.
 
 from __future__ import annotations
 
-import gzip
-import zlib
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType
 
 from stationfold.functions.text import SNAPSHOT_NAME_PATTERN, date_from_name, file_basename
+from stationfold.sources import inflate
+
+cloudpickle.register_pickle_by_value(inflate)
 
 # The 18 snapshot fields in file order, with the Spark type each is read as.
 SNAPSHOT_FIELDS = [
@@ -107,22 +107,7 @@ def snapshot_candidates(files: DataFrame, pattern: str = SNAPSHOT_NAME_PATTERN)
     return dated.join(first, ["digest", "path"], "left_semi")
 
 
-def _inflate(data: bytes | None) -> bytes | None:
-    if data is None:
-        return None
-    try:
-        return gzip.decompress(data)
-    except (OSError, EOFError, zlib.error):
-        return None
-
-
-@pandas_udf(BinaryType())
-def _gunzip(path: pd.Series, content: pd.Series) -> pd.Series:
-    """Decompress the content of ``.gz`` paths; other content passes through."""
-    gz = path.str.endswith(".gz")
-    out = content.copy()
-    out[gz] = content[gz].map(_inflate)
-    return out
+_gunzip = pandas_udf(inflate.gunzip_where_gz, BinaryType())
 
 
 def decoded_text(path: Column, content: Column) -> Column:
