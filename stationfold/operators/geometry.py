@@ -8,10 +8,13 @@ text. Point ids follow one rule, ``2 * station_id`` for 4269 and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.functions.geo import SRID_NAD83, SRID_WGS84, haversine_m, point_wkt
+from stationfold.functions.geo import EARTH_RADIUS_M, SRID_NAD83, SRID_WGS84, haversine_m, point_wkt
+from stationfold.operators.components import connected_components
 from stationfold.operators.rows import load_order
 
 POINT_COLUMNS = ["station_id", "srid", "gid", "x", "y", "wkt"]
@@ -110,3 +113,58 @@ def frozen_geometry_drift(points: DataFrame, carried: DataFrame) -> DataFrame:
     return joined.where(differs).withColumn(
         "distance_m", haversine_m(F.col("point_y"), F.col("point_x"), F.col("latitude"), F.col("longitude"))
     )
+
+
+def _unit_sphere(lon: Column, lat: Column) -> list[Column]:
+    phi, lam = F.radians(lat), F.radians(lon)
+    r = F.lit(EARTH_RADIUS_M)
+    return [r * F.cos(phi) * F.cos(lam), r * F.cos(phi) * F.sin(lam), r * F.sin(phi)]
+
+
+def colocated_station_groups(spark: SparkSession, points: DataFrame, radius_m: float = 30.0) -> DataFrame:
+    """Stations whose WGS84 points lie within ``radius_m`` of one another, closed transitively.
+
+    Stations at exactly the same position are first collapsed onto one
+    representative (a star, not all pairs). Distinct positions are placed on a 3-D
+    grid whose cell edge is the chord length of ``radius_m``, so any two points
+    within the radius lie in the same or adjacent cells; candidates come from an
+    equi-join on cell keys and are kept when their great-circle distance is within
+    the radius. Groups are the connected components of those links; each station
+    of a group of two or more gets the group's smallest id and size.
+    """
+    pts = points.where(F.col("srid") == SRID_WGS84).select("station_id", "x", "y")
+    positions = pts.groupBy("x", "y").agg(F.min("station_id").alias("rep"))
+    same_spot = pts.join(positions, ["x", "y"]).where(F.col("station_id") != F.col("rep")).select(
+        F.col("rep").alias("src"), F.col("station_id").alias("dst")
+    )
+    chord = 2 * EARTH_RADIUS_M * math.sin(radius_m / (2 * EARTH_RADIUS_M))
+    xyz = _unit_sphere(F.col("x"), F.col("y"))
+    cells = positions.select(
+        "rep", "x", "y", *[F.floor(c / F.lit(chord)).cast("long").alias(f"c{i}") for i, c in enumerate(xyz)]
+    )
+    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+    around = (
+        cells.select("rep", "x", "y", "c0", "c1", "c2", F.explode(offsets).alias("d0"))
+        .select("*", F.explode(offsets).alias("d1"))
+        .select("*", F.explode(offsets).alias("d2"))
+        .select(
+            F.col("rep").alias("a"),
+            F.col("x").alias("ax"),
+            F.col("y").alias("ay"),
+            (F.col("c0") + F.col("d0")).alias("c0"),
+            (F.col("c1") + F.col("d1")).alias("c1"),
+            (F.col("c2") + F.col("d2")).alias("c2"),
+        )
+    )
+    home = cells.select(F.col("rep").alias("b"), F.col("x").alias("bx"), F.col("y").alias("by"), "c0", "c1", "c2")
+    near = (
+        around.join(home, ["c0", "c1", "c2"])
+        .where(F.col("a") < F.col("b"))
+        .where(haversine_m(F.col("ay"), F.col("ax"), F.col("by"), F.col("bx")) <= F.lit(radius_m))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    )
+    labels = connected_components(spark, near.unionByName(same_spot))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
+        F.col("vertex").alias("station_id"), F.col("label").alias("group_id"), "group_size"
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.operators import geometry, quality, registry, rows, temporal, traffic, views
+from stationfold.operators import geometry, imputation, quality, registry, rows, temporal, traffic, views
 from stationfold.plans import migrations, store
 from stationfold.plans.registry import RegistryFrames
 from stationfold.session import work_dir
@@ -457,3 +457,17 @@ def widen_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ["flat_stations", "has_data", "daily_counts", "hourly", "readings", "corrections"]
     sources = {name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names}
     return migrations.widen_station_ids(spark, sources, work_dir(spark, "widened"))
+
+
+def colocated_station_groups(spark: SparkSession, tables_dir: str, radius_m: float = 30.0) -> DataFrame:
+    """Stations stacked within a small radius of one another, grouped transitively."""
+    return geometry.colocated_station_groups(spark, _reg(spark, tables_dir).points, radius_m)
+
+
+def truck_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing daily truck counts filled by a model trained on the counted days."""
+    reg = _reg(spark, tables_dir)
+    features = imputation.truck_features(
+        read_table(spark, tables_dir, "daily_counts"), read_table(spark, tables_dir, "flat_stations"), reg.types, reg.districts
+    )
+    return imputation.impute_truck_counts(features, imputation.fit_truck_model(features))
