@@ -151,7 +151,7 @@ def load_snapshots(
     rows.with_reasons(rows.normalize_rows(scanned)).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     digests = todo.select(F.col("path").alias("file_path"), "digest")
-    rows.accepted_of(flagged).join(digests, "file_path").withColumn("run", F.lit(run)).write.mode("overwrite").parquet(
+    rows.accepted_of(flagged).join(digests, "file_path").write.mode("overwrite").parquet(
         f"{store.root}/row_log/run={run}"
     )
     rows.quarantined_of(flagged).write.mode("overwrite").parquet(f"{store.root}/quarantine/run={run}")
