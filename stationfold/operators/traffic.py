@@ -17,6 +17,36 @@ from stationfold.operators.temporal import attach_versions
 
 READING_COLUMNS = ["station_id", "ts"] + LANE_COLUMNS
 
+# Reference SQL (DuckDB dialect, tables as views under their names) for the jobs
+# that read stored tables directly; tests compare the Spark jobs with these.
+YEARLY_COUNTS_SQL = """
+SELECT station_id, CAST(year(obs_day) AS INTEGER) AS obs_year, sum(truckcnt) AS trucksum, sum(vehcnt) AS vehsum
+FROM daily_counts
+GROUP BY station_id, year(obs_day)
+"""
+
+DUPLICATE_READINGS_SQL = """
+SELECT station_id, ts, count(*) AS copies
+FROM readings
+GROUP BY station_id, ts, n1, n2, n3, n4, n5, n6, n7, n8, o1, o2, o3, o4, o5, o6, o7, o8, s1, s2, s3, s4, s5, s6, s7, s8
+HAVING count(*) > 1
+"""
+
+HOURLY_STATION_VOLUME_SQL = """
+SELECT station_id, date_trunc('hour', ts) AS hour_start,
+       CAST(sum(coalesce(n1, 0) + coalesce(n2, 0) + coalesce(n3, 0) + coalesce(n4, 0) + coalesce(n5, 0) + coalesce(n6, 0) + coalesce(n7, 0) + coalesce(n8, 0)) AS BIGINT) AS volume,
+       count(*) AS n_readings,
+       CAST(sum(CAST(n1 IS NOT NULL AS INTEGER) + CAST(n2 IS NOT NULL AS INTEGER) + CAST(n3 IS NOT NULL AS INTEGER) + CAST(n4 IS NOT NULL AS INTEGER) + CAST(n5 IS NOT NULL AS INTEGER) + CAST(n6 IS NOT NULL AS INTEGER) + CAST(n7 IS NOT NULL AS INTEGER) + CAST(n8 IS NOT NULL AS INTEGER)) AS BIGINT) AS lanes_reporting
+FROM readings
+GROUP BY station_id, date_trunc('hour', ts)
+"""
+
+YEARLY_STATION_SUMMARY_SQL = """
+SELECT station_id AS vds_id, CAST(year(ts) AS INTEGER) AS yr, CAST(sum(n) AS BIGINT) AS n, avg(o) AS o, avg(s) AS s
+FROM hourly
+GROUP BY station_id, year(ts)
+"""
+
 # KLL sketch size for approximate quantiles; its rank error is well under 1%.
 KLL_K = 1000
 
