@@ -128,10 +128,14 @@ def scan_snapshots(candidates: DataFrame) -> DataFrame:
     position: missing ones are NULL, extra ones ignored, empty ones NULL. Text
     fields are kept exactly; numeric fields that do not parse are NULL.
     """
-    lines = candidates.select(
+    # Only gzipped files pass through the Python helper; plain files stay in the JVM.
+    path = F.col("path")
+    plain = candidates.where(~path.endswith(".gz")).select("path", "version", F.col("content").cast("string").alias("text"))
+    packed = candidates.where(path.endswith(".gz")).select("path", "version", decoded_text(path, F.col("content")).alias("text"))
+    lines = plain.unionByName(packed).select(
         F.col("path").alias("file_path"),
         "version",
-        F.posexplode(F.split(decoded_text(F.col("path"), F.col("content")), "\n", -1)).alias("pos", "raw_line"),
+        F.posexplode(F.split(F.col("text"), "\n", -1)).alias("pos", "raw_line"),
     )
     lines = lines.select(
         "file_path",
