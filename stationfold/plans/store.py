@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     row_log/run=N/        accepted snapshot rows of run N, with the file digest
+    pending/run=N/        the files run N reads, with digest, version and content
     flagged/run=N/        every normalised row read by run N with its rejection reasons
     quarantine/run=N/     rejected rows of run N with their reasons
     refold/run=N/         all logged rows of the stations run N touched
@@ -23,6 +24,7 @@ carried over unchanged from the previous generation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -138,23 +140,28 @@ def load_snapshots(
         loaded = log.groupBy("digest").agg(F.min("file_path").alias("loaded_path"))
         takeover = candidates.join(loaded, "digest").where(F.col("path") < F.col("loaded_path")).select("path")
         pending = pending.unionByName(takeover).distinct()
-    todo = candidates.join(pending, "path", "left_semi")
-    n_files = todo.count()
     previous = store.latest_generation("registry")
+    run = (previous or 0) + 1
+    # The files this run reads, with their digests, written once and reused by every step.
+    todo_path = f"{store.root}/pending/run={run}"
+    candidates.join(pending, "path", "left_semi").write.mode("overwrite").parquet(todo_path)
+    todo = spark.read.parquet(todo_path)
+    n_files = todo.count()
     if n_files == 0:
         stations = store.table("stations") if previous is not None else None
         return LoadResult(previous or 0, 0, stations, old_ledger)
 
-    run = (previous or 0) + 1
     scanned = snapshots.scan_snapshots(todo)
     flagged_path = f"{store.root}/flagged/run={run}"
     rows.with_reasons(rows.normalize_rows(scanned)).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     digests = todo.select(F.col("path").alias("file_path"), "digest")
-    rows.accepted_of(flagged).join(digests, "file_path").write.mode("overwrite").parquet(
-        f"{store.root}/row_log/run={run}"
-    )
-    rows.quarantined_of(flagged).write.mode("overwrite").parquet(f"{store.root}/quarantine/run={run}")
+    outputs = [
+        (rows.accepted_of(flagged).join(digests, "file_path"), f"{store.root}/row_log/run={run}"),
+        (rows.quarantined_of(flagged), f"{store.root}/quarantine/run={run}"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        list(pool.map(lambda job: job[0].write.mode("overwrite").parquet(job[1]), outputs))
 
     log = store.row_log()
     if reparse:
@@ -167,13 +174,19 @@ def load_snapshots(
     )
     fresh = _fold_tables(spark, spark.read.parquet(refold_path))
 
-    for name, df in fresh.items():
+    def write_table(name: str) -> None:
+        df = fresh[name]
         old = None if (previous is None or reparse) else store.table(name, previous)
         if old is not None and name == "freeways":
             df = old.unionByName(df).distinct()
         elif old is not None:
             df = old.join(touched, "station_id", "left_anti").unionByName(df)
         df.write.mode("overwrite").parquet(f"{store.root}/gen={run}/{name}")
+
+    # The tables of one generation are independent jobs; submitting them together
+    # lets the scheduler overlap them. Publishing waits for all of them.
+    with ThreadPoolExecutor(max_workers=len(fresh)) as pool:
+        list(pool.map(write_table, fresh))
     store._publish(run, "registry")
 
     written_bad = spark.read.parquet(f"{store.root}/quarantine/run={run}")
