@@ -32,6 +32,7 @@ def brute_groups(pts, radius):
 
 
 def test_chains_stacks_and_loners(spark):
+    # Made-up station positions.
     step = 25 / 111195.0  # about 25 m of latitude
     pts = [(10 + i, -118.0, 34.0 + i * step) for i in range(6)]  # a chain, each link under 30 m
     pts += [(30, -117.5, 33.5), (31, -117.5, 33.5), (32, -117.5, 33.5)]  # three stacked detectors

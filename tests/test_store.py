@@ -11,6 +11,7 @@ from stationfold.sources import snapshots
 HEADER = "ID\tFwy\tDir\tDistrict\tCounty\tCity\tState_PM\tAbs_PM\tLatitude\tLongitude\tLength\tType\tLanes\tName\tUser_ID_1\tUser_ID_2\tUser_ID_3\tUser_ID_4"
 
 
+# Station rows and snapshot files below are made up for the tests.
 def line(sid, lanes=2, lat="34.1", lon="-118.2", name="Main St", typ="ML", fwy="101"):
     return "\t".join([str(sid), fwy, "N", "7", "", "", "1.5", "10.0", lat, lon, ".5", typ, str(lanes), name, "", "", "", ""])
 

@@ -20,6 +20,7 @@ def test_active_and_retired_partition_stations(spark, data_root):
     assert current == active & located
 
 
+# Accepted rows below are made up for the tests.
 def _row(sid, version, district, lanes=2, path="f"):
     return (path, 1, dt.date.fromisoformat(version), sid, "n", "1.", 1.0, None, None, None, district, 5, "N", "ML", lanes)
 
