@@ -37,6 +37,8 @@ from stationfold.sources import snapshots
 
 REGISTRY_TABLES = ("stations", "station_versions", "station_points", "station_districts", "station_freeways", "station_types", "freeways")
 
+CATALOG_SCHEMA = "generation int, kind string"
+
 LEDGER_SCHEMA = "digest string, filename string, version date, lines bigint, processed boolean, error string"
 
 
@@ -61,8 +63,15 @@ class RegistryStore:
         except AnalysisException:
             return None
 
+    def ensure(self) -> None:
+        """Create the (empty) catalog of a new store, so readers never meet a missing folder."""
+        self.spark.createDataFrame([], CATALOG_SCHEMA).write.mode("append").parquet(f"{self.root}/catalog")
+
     def catalog(self) -> DataFrame | None:
-        return self._read(f"{self.root}/catalog")
+        try:
+            return self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/catalog")
+        except AnalysisException:
+            return None
 
     def latest_generation(self, kind: str) -> int | None:
         cat = self.catalog()
@@ -72,7 +81,7 @@ class RegistryStore:
         return row[0] if row else None
 
     def _publish(self, generation: int, kind: str) -> None:
-        marker = self.spark.createDataFrame([(generation, kind)], "generation int, kind string")
+        marker = self.spark.createDataFrame([(generation, kind)], CATALOG_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
     def table(self, name: str, generation: int | None = None) -> DataFrame | None:
@@ -130,17 +139,19 @@ def load_snapshots(
     file unprocessed. A run with nothing pending publishes nothing.
     """
     store = RegistryStore(spark, root)
-    old_ledger = ledger if ledger is not None else (store.ledger() or _empty_ledger(spark))
+    store.ensure()
+    previous = store.latest_generation("registry")
+    stored_ledger = store.ledger() if store.latest_generation("ledger") is not None else None
+    old_ledger = ledger if ledger is not None else (stored_ledger or _empty_ledger(spark))
     candidates = snapshots.snapshot_candidates(files)
     pending = ledger_ops.pending_files(candidates, old_ledger, reparse).select("path")
-    log = store.row_log()
+    log = store.row_log() if previous is not None else None
     if log is not None and not reparse:
         # A copy of an already loaded file that sorts first by path takes over its
         # content, as it would have in a load of all files at once.
         loaded = log.groupBy("digest").agg(F.min("file_path").alias("loaded_path"))
         takeover = candidates.join(loaded, "digest").where(F.col("path") < F.col("loaded_path")).select("path")
         pending = pending.unionByName(takeover).distinct()
-    previous = store.latest_generation("registry")
     run = (previous or 0) + 1
     # The files this run reads, with their digests, written once and reused by every step.
     todo_path = f"{store.root}/pending/run={run}"
