@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders written by materialize() in this process, by the id of the table that reads them.
+_WRITTEN: dict[int, tuple[weakref.ref, str]] = {}
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "stationfold") -> SparkSession:
     """Session with adaptive execution on; used by tests and the command line."""
@@ -29,10 +34,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's shared checkpoint folder, creating one only when none is set.
+    """Return the session's shared checkpoint folder, creating one only for a local session that has none.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    A private temporary folder is set only when the session has none (local runs).
+    A cluster session without one is refused: executors do not share the driver's
+    temporary folder, so written rows would be lost.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -40,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="stationfold-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -51,13 +59,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in a fresh folder of the shared checkpoint folder and read it back.
 
     Used where many branches of one plan derive from the same expensive input:
     the input is computed once, lineage is cut, and a lost executor only costs a
-    re-read of the written files.
+    re-read of the written files. The folder is removed when the session's
+    process ends, or earlier with :func:`discard`.
     """
     path = work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    fs, hadoop_path = _file_system(spark, path)
+    fs.deleteOnExit(hadoop_path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[id(table)] = (weakref.ref(table, lambda _, key=id(table): _WRITTEN.pop(key, None)), path)
+    return table
+
+
+def discard(spark: SparkSession, table: DataFrame) -> None:
+    """Remove the files of a table that :func:`materialize` returned and no later step reads."""
+    _, path = _WRITTEN.pop(id(table))
+    fs, hadoop_path = _file_system(spark, path)
+    fs.delete(hadoop_path, True)

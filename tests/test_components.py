@@ -4,6 +4,7 @@ import itertools
 import math
 
 from stationfold.functions.geo import EARTH_RADIUS_M
+from stationfold.operators.components import connected_components
 from stationfold.operators.geometry import colocated_station_groups
 
 
@@ -44,3 +45,15 @@ def test_chains_stacks_and_loners(spark):
     want = brute_groups(pts, 30.0)
     assert got == want
     assert got[15] == (10, 6) and got[32] == (30, 3) and 40 not in got and got[51] == (50, 2)
+
+
+def test_long_chain_closes_whatever_its_length(spark):
+    # Made-up chain 2, 3, ..., 1000, 1: the smallest id sits at the far end.
+    ids = [*range(2, 1001), 1]
+    edges = spark.createDataFrame([*itertools.pairwise(ids), (2000, 2000), (3000, 3001), (3001, 3000)], "src bigint, dst bigint")
+    got = {r["vertex"]: r["label"] for r in connected_components(spark, edges).collect()}
+    assert got == {**{i: 1 for i in ids}, 2000: 2000, 3000: 3000, 3001: 3000}
+
+
+def test_no_edges(spark):
+    assert connected_components(spark, spark.createDataFrame([], "src bigint, dst bigint")).collect() == []
