@@ -11,10 +11,10 @@ shingles is at least 0.75; groups are closed over links. Steps:
 3. Signatures of a pair are compared batch by batch. The pair is dropped as soon
    as the posterior chance of reaching the similarity falls below ``MISS``.
 4. Shingle sets of the surviving pairs decide exactly.
-5. Groups found so far collapse. Where a key still holds several groups, the
-   documents outside the key's largest one are paired with all documents of
-   other groups under the key and go through steps 3 and 4, so a link between
-   two documents that both differ from the smallest id is found as well.
+5. Groups found so far collapse. Where a key still holds several groups, another
+   document of the key meets those of other groups, and so on while groups merge.
+   At the end, the signatures outside a key's largest group are compared in blocks
+   with all under the key, so a link between any two of them is found as well.
 
 With 32 bands of 5 values, a pair at exactly 0.75 shares no band with a chance of
 0.0002, at 0.8 with one in 300,000.
@@ -39,6 +39,10 @@ SIMILARITY = 0.75
 BANDS, PER_BAND = 32, 5
 BATCH = 32
 MISS = 1e-5
+# New centres are drawn while at least this share of their pairs are links.
+MERGING_SHARE = 0.01
+# Documents per block when those still apart are compared with all under their key.
+BLOCK = 256
 # Ids up to this many (about 50 MB as a hash table) are sent to every task to pick their texts.
 MOST_SENT_IDS = 1_000_000
 
@@ -118,27 +122,44 @@ def promising(left: bytes, right: bytes, least: list[int]) -> bool:
     return True
 
 
-def _links(spark: SparkSession, docs: DataFrame, signatures: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity, as (src, dst)."""
+def _of(table: DataFrame, column: str, value: str) -> DataFrame:
+    return table.select(F.col("doc_id").alias(column), F.col(value).alias(f"{value}_{column}"))
+
+
+def _surviving(signatures: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures survive every batch."""
     least = fewest_matches()
 
     @F.pandas_udf("boolean")
     def survives(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series([promising(x, y, least) for x, y in zip(left, right, strict=True)], dtype=bool)
 
-    def side(table: DataFrame, column: str, value: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(column), F.col(value).alias(f"{value}_{column}"))
+    compared = pairs.join(_of(signatures, "b", "signature"), "b").join(_of(signatures, "a", "signature"), "a")
+    return compared.where(survives("signature_a", "signature_b")).select("a", "b")
 
-    compared = pairs.join(side(signatures, "b", "signature"), "b").join(side(signatures, "a", "signature"), "a")
-    survivors = materialize(
-        spark, compared.where(survives("signature_a", "signature_b")).select("a", "b").distinct(), "survivors"
-    )
+
+def surviving_in_blocks(left: list[bytes], right: list[bytes], least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all pairs between two lists of signatures that survive every batch."""
+    a, b = [np.frombuffer(b"".join(x), np.uint16).reshape(len(x), _HASHES) for x in (left, right)]
+    i, j = np.indices((len(a), len(b))).reshape(2, -1)
+    equal = np.zeros(len(i), np.int64)
+    for n, needed in enumerate(least):
+        some = slice(n * BATCH, (n + 1) * BATCH)
+        equal += (a[i, some] == b[j, some]).sum(axis=1)
+        stay = equal >= needed
+        i, j, equal = i[stay], j[stay], equal[stay]
+    return i, j
+
+
+def _links(spark: SparkSession, docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose shingle sets reach the similarity, as (src, dst)."""
+    survivors = materialize(spark, survivors.distinct(), "survivors")
     ids = materialize(spark, survivors.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "survivor-ids")
     if ids.count() <= MOST_SENT_IDS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, "doc_id", "left_semi")
     sets = materialize(spark, texts.mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
-    both = survivors.join(side(sets, "b", "shingles"), "b").join(side(sets, "a", "shingles"), "a")
+    both = survivors.join(_of(sets, "b", "shingles"), "b").join(_of(sets, "a", "shingles"), "a")
     common = both.select(
         "a",
         "b",
@@ -151,21 +172,52 @@ def _links(spark: SparkSession, docs: DataFrame, signatures: DataFrame, pairs: D
     return links
 
 
-def _pairs_between_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b) under one band key that are in different groups, each with one end outside the key's largest group."""
+def _open_keys(spark: SparkSession, shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of band keys that still hold several groups: key, doc_id, centre, label, and whether outside the key's largest group."""
     known = labels.select(F.col("vertex").alias("doc_id"), "label")
-    grouped = shared.join(known, "doc_id", "left").select(
-        "key", "doc_id", "centre", F.coalesce("label", "doc_id").alias("label")
-    )
+    grouped = shared.join(known, "doc_id", "left").select("key", "doc_id", "centre", F.coalesce("label", "doc_id").alias("label"))
     sizes = grouped.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("groups"))
-    split = largest.where("groups > 1").select("key", "largest")
-    open_rows = grouped.join(split, "key")
-    outside = open_rows.where("label != largest").select("key", F.col("doc_id").alias("x"), F.col("label").alias("x_label"))
-    met = outside.join(open_rows, "key").where("x_label != label")
-    # The smallest id of a key has met all others before.
-    met = met.where("x != centre and doc_id != centre")
-    return met.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
+    largest = sizes.groupBy("key").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("n").alias("rows")
+    )
+    split = largest.where("groups > 1").select("key", "largest", "rows")
+    open_rows = grouped.join(split, "key").withColumn("outside", F.col("label") != F.col("largest")).drop("largest")
+    return materialize(spark, open_rows, "open-keys")
+
+
+def _pairs_with_new_centres(open_rows: DataFrame, turn: int) -> DataFrame:
+    """One pseudo-random document of each key, another one in each turn, with the key's documents of other groups."""
+    drawn = F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("draw"), F.col("doc_id").alias("id"), F.col("label").alias("of"))
+    centres = open_rows.groupBy("key").agg(F.min(drawn).alias("c")).select("key", "c.id", "c.of")
+    return _ordered(open_rows.join(centres, "key").where("label != of"))
+
+
+def _surviving_left(open_rows: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Surviving pairs (a, b) under a key that are in different groups, each with one end outside the key's largest group.
+
+    The documents outside are compared with all of the key in blocks, so only survivors become rows.
+    """
+    least = fewest_matches()
+    signed = open_rows.join(signatures, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / BLOCK)))
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        lists = [F.sort_array(F.collect_list(F.struct("doc_id", "label", "signature"))).alias(side)]
+        return rows.groupBy("key", "block").agg(*lists).drop("block")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for outside, whole in zip(batch["outside"], batch["whole"], strict=True):
+                i, j = surviving_in_blocks([x["signature"] for x in outside], [x["signature"] for x in whole], least)
+                found = [(outside[x], whole[y]) for x, y in zip(i, j, strict=True)]
+                ids = [sorted((x["doc_id"], y["doc_id"])) for x, y in found if x["label"] != y["label"]]
+                yield pd.DataFrame(ids, columns=["a", "b"], dtype="int64")
+
+    pairs = blocks(signed.where("outside"), "outside").join(blocks(signed, "whole"), "key")
+    return pairs.mapInPandas(compare, "a long, b long")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id", "doc_id").alias("a"), F.greatest("id", "doc_id").alias("b")).distinct()
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -198,13 +250,23 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shared = materialize(spark, keyed.join(centres, "key"), "shared-bands")
     signatures = members.where("signature is not null").select("doc_id", "signature")
     near = shared.where("doc_id > centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _links(spark, docs, signatures, near)
+    links = _links(spark, docs, _surviving(signatures, near))
     labels = materialize(spark, connected_components(spark, links), "groups")
-    further = materialize(spark, _pairs_between_groups(shared, labels), "further-pairs")
-    if not further.isEmpty():
-        more = _links(spark, docs, signatures, further)
+    turn, merging = 0, True
+    while not (open_rows := _open_keys(spark, shared, labels)).isEmpty():
+        if merging:
+            pairs = materialize(spark, _pairs_with_new_centres(open_rows, turn), "further-pairs")
+            more = _links(spark, docs, _surviving(signatures, pairs))
+            last, merging = False, more.count() >= MERGING_SHARE * pairs.count()
+        else:
+            more, last = _links(spark, docs, _surviving_left(open_rows, signatures)), True
         if not more.isEmpty():
-            labels = materialize(spark, connected_components(spark, links.unionByName(more)), "groups")
+            # Groups stand for their links: each document with its group's smallest id.
+            joined = labels.select(F.col("vertex").alias("src"), F.col("label").alias("dst")).unionByName(more)
+            labels = materialize(spark, connected_components(spark, joined), "groups")
+        if last:
+            break
+        turn += 1
     found = members.select("doc_id", "n_shingles", "first").join(labels.select(F.col("vertex").alias("first"), "label"), "first", "left")
     component = F.coalesce("label", "first")
     return found.select(
