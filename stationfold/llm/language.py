@@ -15,9 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 13
+FEATURE_BITS = 12
+FEATURES = 1 << FEATURE_BITS
 # Most texts per language that training reads, the first by a hash of their id.
-TEXTS_PER_LANGUAGE = 600
+TEXTS_PER_LANGUAGE = 400
 UNKNOWN = "und"
 # Languages named here share a family; any other language is a family of its own.
 FAMILIES = {
@@ -30,11 +31,12 @@ FAMILIES = {
 def features(text: str) -> np.ndarray:
     """Relative frequencies of the hashed runs of 1, 2 and 3 lower-case bytes, square-rooted to unit length."""
     chars = np.frombuffer(b" " + text.lower().encode("utf-8", "surrogatepass") + b" ", np.uint8).astype(np.uint32)
-    runs = chars.copy()
-    counts = np.bincount((runs * np.uint32(2654435761)) >> np.uint32(19), minlength=FEATURES)
+    spread, shift = np.uint32(2654435761), np.uint32(32 - FEATURE_BITS)
+    runs = chars
+    counts = np.bincount((runs * spread) >> shift, minlength=FEATURES)
     for n in (1, 2):
         runs = runs[:-1] * np.uint32(257) + chars[n:] + np.uint32(n)
-        counts += np.bincount((runs * np.uint32(2654435761)) >> np.uint32(19), minlength=FEATURES)
+        counts += np.bincount((runs * spread) >> shift, minlength=FEATURES)
     return np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
