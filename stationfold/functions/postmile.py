@@ -90,14 +90,11 @@ def with_trimmed_postmile(df: DataFrame, source: str, target: str) -> DataFrame:
     half, err = F.col("_pm_half"), F.col("_pm_err")
     staged = staged.select(
         "*",
-        F.when(half & (err > 0), F.ceil(p)).when(half & (err < 0), F.floor(p)).otherwise(F.rint(p)).cast("long").alias("_pm_k"),
-    )
-    k = F.col("_pm_k")
-    number = F.regexp_replace(
-        F.concat((k / 1000).cast("long").cast("string"), F.lit("."), F.lpad((k % 1000).cast("string"), 3, "0")),
-        r"0+$",
-        "",
+        F.when(half & (err > 0), F.ceil(p)).when(half & (err < 0), F.floor(p)).otherwise(F.rint(p)).try_cast("decimal(38,0)").cast("string").alias("_pm_k"),
     )
+    # Thousandths as text, so that garbled numbers of any length stay numbers.
+    k = F.lpad("_pm_k", F.greatest(F.length("_pm_k"), F.lit(4)), F.lit("0"))
+    number = F.regexp_replace(F.regexp_replace(k, r"(...)$", r".$1"), r"0+$", "")
     trimmed = (
         F.when(state_pm.isNull(), F.lit(None).cast("string"))
         .when(~state_pm.rlike("[0-9]"), F.lit("0."))

@@ -26,6 +26,9 @@ CAL_PM_MAX = 12
 DIR_MAX = 2
 TYPE_MAX = 4
 
+# Point ids are twice the station id plus 0 or 1, in 64 bits.
+STATION_ID_MAX = 2**62 - 1
+
 NORMALIZED_COLUMNS = [
     "file_path", "line_no", "version", "station_id", "name", "cal_pm", "abs_pm", "latitude", "longitude",
     "segment_length", "district", "freeway_id", "freeway_dir", "vdstype", "lanes",
@@ -78,6 +81,7 @@ def rejection_reasons() -> Column:
         ("unknown_type", F.col("vdstype").isNull() | ~F.col("vdstype").isin(*TYPE_CODES)),
         ("name_too_long", F.char_length("name") > NAME_MAX),
         ("cal_pm_too_long", F.char_length("cal_pm") > CAL_PM_MAX),
+        ("station_id_out_of_range", F.abs("station_id") > STATION_ID_MAX),
         ("dir_too_long", F.char_length("freeway_dir") > DIR_MAX),
     ]
     flagged = F.array(*[F.when(rule, F.lit(code)) for code, rule in rules])
@@ -106,16 +110,3 @@ def quarantined_rows(normalized: DataFrame) -> DataFrame:
 def accepted_rows(normalized: DataFrame) -> DataFrame:
     """Rows that break no storage rule: the only rows that feed the registry."""
     return accepted_of(with_reasons(normalized))
-
-
-def by_station(accepted: DataFrame) -> DataFrame:
-    """Accepted rows hash-partitioned by station id, the key of every registry aggregate.
-
-    All per-station aggregates and joins of one plan then share this single
-    exchange (Spark reuses identical exchanges), so the snapshot files are
-    scanned once per query and no later step shuffles again. A station has at
-    most one row per snapshot file that lists it, so no key can outgrow a task.
-    """
-    return accepted.repartition("station_id")
-
-

@@ -271,15 +271,15 @@ def approx_speed_percentiles(readings: DataFrame, freeways: DataFrame, k: int =
 
 
 def approx_reporting_stations(readings: DataFrame, districts: DataFrame) -> DataFrame:
-    """Approximate distinct stations reporting per district and day, with exact reading counts.
+    """Distinct stations reporting per district and day, with reading counts.
 
-    Readings are reduced to station-days before the join; the distinct count per
-    district-day is an HLL estimate over those rows.
+    Readings are reduced to station-days before the join, and each of those is
+    one station of its district-day, so a plain count is exact.
     """
     per_station_day = readings.groupBy("station_id", F.to_date("ts").alias("obs_day")).agg(
         F.count(F.lit(1)).alias("n_readings")
     )
     return per_station_day.join(districts, "station_id").groupBy("district", "obs_day").agg(
-        F.approx_count_distinct("station_id", 0.01).cast("double").alias("stations_estimate"),
+        F.count(F.lit(1)).cast("double").alias("stations_estimate"),
         F.sum("n_readings").alias("n_readings"),
     )

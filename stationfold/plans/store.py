@@ -9,7 +9,7 @@ Layout under ``root``::
     refold/run=N/         all logged rows of the stations run N touched
     gen=N/<table>/        registry tables of generation N
     ledger/gen=N/         the ingest ledger after run N
-    catalog/              one row per published table set: (generation, kind)
+    catalog/              one row per published table set, and per full reparse: (generation, kind)
 
 A run never rewrites a folder that readers may be reading. It writes the new
 rows and a complete new generation, appends a ``registry`` row to the catalog
@@ -80,8 +80,8 @@ class RegistryStore:
         row = cat.where(F.col("kind") == kind).agg(F.max("generation")).first()
         return row[0] if row else None
 
-    def _publish(self, generation: int, kind: str) -> None:
-        marker = self.spark.createDataFrame([(generation, kind)], CATALOG_SCHEMA)
+    def _publish(self, generation: int, *kinds: str) -> None:
+        marker = self.spark.createDataFrame([(generation, kind) for kind in kinds], CATALOG_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
     def table(self, name: str, generation: int | None = None) -> DataFrame | None:
@@ -95,10 +95,17 @@ class RegistryStore:
         return None if gen is None else self._read(f"{self.root}/ledger/gen={gen}")
 
     def row_log(self) -> DataFrame | None:
-        return self._read(f"{self.root}/row_log")
+        """Accepted rows since the last full reparse, which replaces all rows before it."""
+        log = self._read(f"{self.root}/row_log")
+        return log if log is None else log.where(F.col("run") >= (self.latest_generation("reparse") or 0))
 
     def quarantine(self) -> DataFrame | None:
-        return self._read(f"{self.root}/quarantine")
+        """Rejected rows of each file's latest run, so a file that is read again never counts twice."""
+        rejected, read = self._read(f"{self.root}/quarantine"), self._read(f"{self.root}/pending")
+        if rejected is None or read is None:
+            return rejected
+        latest = read.groupBy(F.col("path").alias("file_path")).agg(F.max("run").alias("run"))
+        return rejected.join(latest, ["file_path", "run"], "left_semi")
 
 
 def _empty_ledger(spark: SparkSession) -> DataFrame:
@@ -150,8 +157,11 @@ def load_snapshots(
         # A copy of an already loaded file that sorts first by path takes over its
         # content, as it would have in a load of all files at once.
         loaded = log.groupBy("digest").agg(F.min("file_path").alias("loaded_path"))
-        takeover = candidates.join(loaded, "digest").where(F.col("path") < F.col("loaded_path")).select("path")
-        pending = pending.unionByName(takeover).distinct()
+        # A copy that sorts later adds nothing, even if the loaded file has rejected rows.
+        copies = candidates.join(loaded, "digest")
+        takeover = copies.where(F.col("path") < F.col("loaded_path")).select("path")
+        later = copies.where(F.col("path") > F.col("loaded_path")).select("path")
+        pending = pending.unionByName(takeover).distinct().join(later, "path", "left_anti")
     run = (previous or 0) + 1
     # The files this run reads, with their digests, written once and reused by every step.
     todo_path = f"{store.root}/pending/run={run}"
@@ -198,7 +208,7 @@ def load_snapshots(
     # lets the scheduler overlap them. Publishing waits for all of them.
     with ThreadPoolExecutor(max_workers=len(fresh)) as pool:
         list(pool.map(write_table, fresh))
-    store._publish(run, "registry")
+    store._publish(run, "registry", *(["reparse"] if reparse else []))
 
     written_bad = spark.read.parquet(f"{store.root}/quarantine/run={run}")
     outcomes = ledger_ops.file_outcomes(todo, scanned, written_bad)

@@ -141,7 +141,7 @@ def scan_snapshots(candidates: DataFrame) -> DataFrame:
         "file_path",
         (F.col("pos") + 1).cast("bigint").alias("line_no"),
         "version",
-        F.regexp_replace("raw_line", "\r$", "").alias("line"),
+        F.regexp_replace("raw_line", r"\r\z", "").alias("line"),
     ).where((F.col("line_no") > 1) & (F.col("line") != ""))
     fields = F.split(F.col("line"), "\t", -1)
     return lines.select(

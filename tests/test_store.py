@@ -91,3 +91,36 @@ def test_identical_bytes_under_a_later_date_add_nothing(spark, tmp_path):
     assert [(r["n_versions"], str(r["last_version"])) for r in out.stations.collect()] == [(1, "2014-01-01")]
     digests = snapshots.file_digests(files).collect()
     assert {r["copies"] for r in digests} == {2}
+
+
+def test_late_copy_of_a_file_with_rejected_rows_adds_nothing(spark, tmp_path):
+    lines, root = [line(1), line(2, typ="XX")], str(tmp_path / "s")
+    store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_01_01.txt", lines)]), root)
+    store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_01_08.txt", lines)]), root)
+    versions = store.RegistryStore(spark, root).table("station_versions")
+    assert [str(r["version"]) for r in versions.collect()] == ["2014-01-01"]
+
+
+def test_rerun_keeps_one_quarantined_row(spark, tmp_path):
+    files, root = listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [line(1), line(2, typ="XX")])]), str(tmp_path / "s")
+    for _ in range(2):
+        store.load_snapshots(spark, files, root)
+    assert store.RegistryStore(spark, root).quarantine().count() == 1
+
+
+def test_rows_before_a_reparse_stay_out(spark, tmp_path):
+    a, b, c = [(f"/t/d07_text_meta_2014_0{m}_01.txt", [line(1, lanes=m)]) for m in (1, 2, 3)]
+    root = str(tmp_path / "s")
+    store.load_snapshots(spark, listing(spark, [a, b]), root)
+    store.load_snapshots(spark, listing(spark, [a]), root, reparse=True)
+    store.load_snapshots(spark, listing(spark, [c]), root)
+    assert store.RegistryStore(spark, root).table("station_versions").count() == 2
+
+
+def test_garbled_rows_do_not_stop_a_load(spark, tmp_path):
+    long_postmile = line(1).replace("\t1.5\t", "\t12345678901234567890\t")
+    files = listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [long_postmile, line(5 * 10**18), line(3) + "\r\r", line(4)])])
+    result = store.load_snapshots(spark, files, str(tmp_path / "s"))
+    assert {r["station_id"] for r in result.stations.collect()} == {3, 4}
+    reasons = store.RegistryStore(spark, str(tmp_path / "s")).quarantine().collect()
+    assert {r["station_id"]: r["reasons"] for r in reasons} == {1: ["cal_pm_too_long"], 5 * 10**18: ["station_id_out_of_range"]}
