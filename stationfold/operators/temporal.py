@@ -99,39 +99,32 @@ def version_at(versions: DataFrame, as_of) -> DataFrame:
     return chosen.select("station_id", "v.version", "v.lanes", "v.segment_length")
 
 
-def day_versions(station_days: DataFrame, versions: DataFrame) -> DataFrame:
-    """The version in force for each distinct (station_id, day).
+def with_version_in_force(rows: DataFrame, versions: DataFrame, day: str) -> DataFrame:
+    """``rows`` (station_id, ...) with the latest version dated on or before their ``day`` column, NULLs when none.
 
-    A version applies from its midnight, so a reading at any time of ``day``
-    takes the latest version dated on or before that day. The join runs over
-    distinct station-days, not readings, and each station-day probes only its
-    own station's versions; the last version never expires.
+    A version applies from its midnight. Each station's versions and rows are
+    walked once in date order, carrying the last version forward, so ``rows``
+    should have few rows per station and day, such as daily sums.
     """
-    intervals = station_version_intervals(versions)
-    cond = [
-        station_days["station_id"] == intervals["station_id"],
-        intervals["valid_from"] <= station_days["day"],
-        intervals["valid_to"].isNull() | (station_days["day"] < intervals["valid_to"]),
-    ]
-    return station_days.join(intervals, cond, "inner").select(
-        station_days["station_id"],
-        station_days["day"],
-        F.col("valid_from").alias("version"),
-        "lanes",
-        "segment_length",
+    dated = versions.select(
+        "station_id", F.col("version").alias("_on"), F.struct("version", "lanes", "segment_length").alias("_version")
     )
+    given = rows.select("station_id", F.col(day).alias("_on"), F.struct(*rows.columns).alias("_row"))
+    in_order = Window.partitionBy("station_id").orderBy("_on", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    carried = dated.unionByName(given, allowMissingColumns=True).withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+    return carried.where(F.col("_row").isNotNull()).select("_row.*", "_version.version", "_version.lanes", "_version.segment_length")
 
 
 def attach_versions(readings: DataFrame, versions: DataFrame, station_col: str = "station_id") -> DataFrame:
     """Every reading with the version in force at its time (NULLs when none), row count unchanged.
 
-    Readings are reduced to distinct station-days before the interval lookup and
-    joined back on (station, day), so a busy station's readings spread over many
-    join partitions instead of one.
+    Readings are reduced to distinct station-days before the lookup and joined
+    back on (station, day), so a busy station's readings spread over many join
+    partitions instead of one.
     """
     with_day = readings.withColumn("_day", F.to_date(F.col("ts")))
     days = with_day.select(F.col(station_col).alias("station_id"), F.col("_day").alias("day")).distinct()
-    mapping = day_versions(days, versions).select(
+    mapping = with_version_in_force(days, versions, "day").select(
         F.col("station_id").alias("_sid"), F.col("day").alias("_day"), "version", "lanes", "segment_length"
     )
     joined = with_day.join(

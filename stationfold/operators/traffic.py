@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationfold.functions.lanes import LANE_COLUMNS, SPEED_COLUMNS, lanes_reporting, mean_occupancy, observed_fraction, total_volume
+from stationfold.functions.lanes import COUNT_COLUMNS, LANE_COLUMNS, SPEED_COLUMNS, lanes_reporting, mean_occupancy, observed_fraction, total_volume
 from stationfold.functions.text import facility_label
-from stationfold.operators.temporal import attach_versions
+from stationfold.operators.temporal import attach_versions, with_version_in_force
 
 READING_COLUMNS = ["station_id", "ts"] + LANE_COLUMNS
 
@@ -47,6 +47,37 @@ FROM hourly
 GROUP BY station_id, year(ts)
 """
 
+AVERAGE_DAILY_TRAFFIC_SQL = """
+WITH days AS (
+    SELECT station_id, obs_day, avg(DISTINCT vehcnt) AS veh, avg(DISTINCT truckcnt) AS truck
+    FROM daily_counts GROUP BY station_id, obs_day
+), pairs AS (
+    SELECT station_id, year(obs_day) AS y, month(obs_day) AS m, dayofweek(obs_day) AS d, avg(veh) AS veh, avg(truck) AS truck, count(veh) AS n
+    FROM days GROUP BY ALL
+), weekdays AS (
+    SELECT station_id, y, d, avg(veh) AS veh, avg(truck) AS truck, sum(n) AS n, count(veh) AS pairs
+    FROM pairs GROUP BY ALL
+)
+SELECT station_id, CAST(y AS INTEGER) AS obs_year, avg(veh) AS aadt, avg(truck) AS truck_aadt,
+       CAST(sum(n) AS BIGINT) AS n_days, CAST(sum(pairs) AS BIGINT) AS n_pairs
+FROM weekdays GROUP BY station_id, y
+"""
+
+LANE_IMBALANCE_SQL = """
+WITH counts AS (
+    SELECT station_id, [n1, n2, n3, n4, n5, n6, n7, n8] AS ns, list_avg(ns) AS mean
+    FROM monitor_readings WHERE list_count(ns) >= 2
+), lanes AS (
+    SELECT station_id, mean, unnest(range(1, 9)) AS lane, unnest(ns) AS n FROM counts
+), shares AS (
+    SELECT station_id, lane, count(*) AS n_readings, sum(n) / sum(mean) AS share
+    FROM lanes WHERE n IS NOT NULL GROUP BY station_id, lane HAVING count(*) >= 100 AND sum(mean) > 0
+)
+SELECT station_id, CAST(lane AS INTEGER) AS lane, n_readings, share FROM shares
+WINDOW s AS (PARTITION BY station_id)
+QUALIFY count(*) OVER s >= 2 AND max(share) OVER s > 0 AND max(share) OVER s >= 2 * min(share) OVER s
+"""
+
 # KLL sketch size for approximate quantiles; its rank error is well under 1%.
 KLL_K = 1000
 
@@ -61,6 +92,27 @@ def yearly_counts(daily_counts: DataFrame) -> DataFrame:
     )
 
 
+def average_daily_traffic(daily_counts: DataFrame) -> DataFrame:
+    """Annual average daily traffic per station and year, for all vehicles and for trucks.
+
+    Days are averaged within each month and weekday, then over months, then over
+    weekdays, so months or weekdays with more counted days weigh no more. Repeated
+    counts of a day are taken once, different ones are averaged.
+    """
+    days = daily_counts.groupBy("station_id", "obs_day").agg(
+        F.expr("avg(DISTINCT vehcnt)").alias("veh"), F.expr("avg(DISTINCT truckcnt)").alias("truck")
+    )
+    averages = [F.avg("veh").alias("veh"), F.avg("truck").alias("truck")]
+    year, month, weekday = F.year("obs_day").alias("obs_year"), F.month("obs_day").alias("month"), F.weekday("obs_day").alias("weekday")
+    pairs = days.groupBy("station_id", year, month, weekday).agg(*averages, F.count("veh").alias("n_days"))
+    weekdays = pairs.groupBy("station_id", "obs_year", "weekday").agg(
+        *averages, F.sum("n_days").alias("n_days"), F.count("veh").alias("n_pairs")
+    )
+    return weekdays.groupBy("station_id", "obs_year").agg(
+        F.avg("veh").alias("aadt"), F.avg("truck").alias("truck_aadt"), F.sum("n_days").alias("n_days"), F.sum("n_pairs").alias("n_pairs")
+    )
+
+
 def annual_mainline_vmt(
     yearly: DataFrame, flat: DataFrame, points: DataFrame, freeways: DataFrame, districts: DataFrame, types: DataFrame
 ) -> DataFrame:
@@ -165,25 +217,41 @@ def enriched_readings(readings: DataFrame, versions: DataFrame) -> DataFrame:
     return enrich(attach_versions(readings.select(*READING_COLUMNS), versions))
 
 
-def daily_observed_fraction(enriched: DataFrame) -> DataFrame:
-    """Per station and day: readings, volume, mean observed fraction and readings with a version."""
-    return enriched.groupBy("vds_id", F.to_date("ts").alias("obs_day")).agg(
+def _daily_by_lanes(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Readings summed per station, day and number of reporting lanes, with the configuration of that day.
+
+    A version holds for whole days, so it is looked up for these few rows and not for each reading.
+    """
+    sums = readings.groupBy("station_id", F.to_date("ts").alias("obs_day"), lanes_reporting().alias("lane_counts")).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.sum("n").alias("volume"),
-        F.avg("pctobs").alias("mean_pctobs"),
-        F.count("version").alias("readings_with_version"),
+        F.sum(total_volume()).alias("volume"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    return with_version_in_force(sums, versions, "obs_day")
+
 
+def daily_observed_fraction(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per station and day: readings, volume, mean observed fraction and readings with a version."""
+    fraction, n = observed_fraction(F.col("lane_counts"), F.col("lanes")), F.col("n_readings")
+    return _daily_by_lanes(readings, versions).groupBy(F.col("station_id").alias("vds_id"), "obs_day").agg(
+        F.sum(n).alias("n_readings"),
+        F.sum("volume").alias("volume"),
+        F.try_divide(F.sum(fraction * n), F.sum(F.when(fraction.isNotNull(), n))).alias("mean_pctobs"),
+        F.coalesce(F.sum(F.when(F.col("version").isNotNull(), n)), F.lit(0)).cast("bigint").alias("readings_with_version"),
+    )
 
-def over_reporting_lanes(enriched: DataFrame) -> DataFrame:
+
+def over_reporting_lanes(readings: DataFrame, versions: DataFrame) -> DataFrame:
     """Stations whose readings report more lanes than configured."""
     over = F.col("lane_counts") > F.col("lanes")
-    stats = enriched.where(F.col("lanes").isNotNull()).groupBy("vds_id").agg(
-        F.count_if(over).alias("n_over"),
-        F.count(F.lit(1)).alias("n_checked"),
+    configured = _daily_by_lanes(readings, versions).where(F.col("lanes").isNotNull())
+    stats = configured.groupBy(F.col("station_id").alias("vds_id")).agg(
+        F.sum(F.when(over, F.col("n_readings"))).alias("n_over"),
+        F.sum("n_readings").alias("n_checked"),
         F.max("lane_counts").alias("max_lane_counts"),
-        F.min(F.when(over, F.col("ts"))).alias("first_ts"),
-        F.max(F.when(over, F.col("ts"))).alias("last_ts"),
+        F.min(F.when(over, F.col("first_ts"))).alias("first_ts"),
+        F.max(F.when(over, F.col("last_ts"))).alias("last_ts"),
     )
     return stats.where(F.col("n_over") > 0)
 
@@ -209,15 +277,44 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def daily_count_reconciliation(daily_counts: DataFrame, observed: DataFrame) -> DataFrame:
+def daily_count_reconciliation(daily_counts: DataFrame, readings: DataFrame) -> DataFrame:
     """Daily vehicle counts against the day's summed five-minute volumes per station."""
     daily = daily_counts.groupBy("station_id", "obs_day").agg(F.sum("vehcnt").alias("vehcnt"))
-    vol = observed.select(F.col("vds_id").alias("station_id"), "obs_day", F.col("volume").alias("reading_volume"))
-    return daily.join(vol, ["station_id", "obs_day"], "left").select(
+    volumes = readings.groupBy("station_id", F.to_date("ts").alias("obs_day")).agg(F.sum(total_volume()).alias("reading_volume"))
+    return daily.join(volumes, ["station_id", "obs_day"], "left").select(
         "station_id", "obs_day", "vehcnt", "reading_volume", (F.col("vehcnt") - F.col("reading_volume")).alias("difference")
     )
 
 
+def lane_imbalance(readings: DataFrame, factor: float = 2.0, min_readings: int = 100) -> DataFrame:
+    """Lanes of stations whose lane counts diverge strongly, a sign of a faulty detector loop.
+
+    A lane's share is its summed count over the summed mean counts of the same
+    readings; readings with a single lane count say nothing and are left out.
+    Lanes with fewer than ``min_readings`` readings are ignored. A station is
+    listed when its largest share is at least ``factor`` times its smallest.
+    """
+    known = lanes_reporting()
+    mean = total_volume().cast("double") / known
+    compared = readings.where(known >= 2).select("station_id", *COUNT_COLUMNS, mean.alias("mean"))
+    # All lanes are summed in one pass, so a busy station's rows combine before they move.
+    lanes = [
+        F.struct(
+            F.lit(i).alias("lane"),
+            F.count(c).alias("n_readings"),
+            F.sum(c).alias("total"),
+            F.sum(F.when(F.col(c).isNotNull(), F.col("mean"))).alias("means"),
+        )
+        for i, c in enumerate(COUNT_COLUMNS, 1)
+    ]
+    usable = F.filter("lanes", lambda x: (x["n_readings"] >= min_readings) & (x["means"] > 0))
+    shares = F.transform(usable, lambda x: F.struct(x["lane"].alias("lane"), x["n_readings"].alias("n_readings"), (x["total"] / x["means"]).alias("share")))
+    stations = compared.groupBy("station_id").agg(F.array(*lanes).alias("lanes")).select("station_id", shares.alias("lanes"))
+    most, least = F.array_max("lanes.share"), F.array_min("lanes.share")
+    uneven = stations.where((F.size("lanes") >= 2) & (most > 0) & (most >= factor * least))
+    return uneven.select("station_id", F.explode("lanes").alias("l")).select("station_id", "l.*")
+
+
 # ---- facility and district rollups of readings --------------------------------------------------------------
 
 

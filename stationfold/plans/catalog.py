@@ -1,9 +1,10 @@
 """Every query of the library as a function of (spark, tables_dir) returning a DataFrame.
 
 ``tables_dir`` is a folder of Parquet tables named ``snapshot_files``,
-``readings``, ``hourly``, ``daily_counts``, ``has_data``, ``flat_stations``,
-``corrections``, ``ledger`` and ``station_types``. Each function reads what it
-needs and returns a lazy DataFrame; nothing runs until the caller acts on it.
+``readings``, ``monitor_readings``, ``hourly``, ``daily_counts``, ``has_data``,
+``flat_stations``, ``corrections``, ``ledger`` and ``station_types``. Queries on
+the registry first write the rule-checked snapshot rows to the checkpoint folder;
+the rest runs when the caller acts on the returned DataFrame.
 """
 
 from __future__ import annotations
@@ -278,6 +279,11 @@ def yearly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.yearly_counts(read_table(spark, tables_dir, "daily_counts"))
 
 
+def average_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual average daily traffic per station, balanced over months and weekdays."""
+    return traffic.average_daily_traffic(read_table(spark, tables_dir, "daily_counts"))
+
+
 def annual_mainline_vmt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly truck and vehicle miles per located mainline station."""
     reg = _reg(spark, tables_dir)
@@ -323,12 +329,12 @@ def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_observed_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, volume and mean observed lane share per station and day."""
-    return traffic.daily_observed_fraction(enriched_readings(spark, tables_dir))
+    return traffic.daily_observed_fraction(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).versions)
 
 
 def over_reporting_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations reporting more lanes than configured."""
-    return traffic.over_reporting_lanes(enriched_readings(spark, tables_dir))
+    return traffic.over_reporting_lanes(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).versions)
 
 
 def readings_unknown_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,9 +349,12 @@ def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily vehicle counts against summed five-minute volumes."""
-    return traffic.daily_count_reconciliation(
-        read_table(spark, tables_dir, "daily_counts"), daily_observed_fraction(spark, tables_dir)
-    )
+    return traffic.daily_count_reconciliation(read_table(spark, tables_dir, "daily_counts"), read_table(spark, tables_dir, "readings"))
+
+
+def lane_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lanes of monitored stations whose lane counts diverge strongly."""
+    return traffic.lane_imbalance(read_table(spark, tables_dir, "monitor_readings"))
 
 
 def hourly_station_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ CASES = [
     ("duplicate_readings", traffic.DUPLICATE_READINGS_SQL),
     ("hourly_station_volume", traffic.HOURLY_STATION_VOLUME_SQL),
     ("yearly_station_summary", traffic.YEARLY_STATION_SUMMARY_SQL),
+    ("average_daily_traffic", traffic.AVERAGE_DAILY_TRAFFIC_SQL),
+    ("lane_imbalance", traffic.LANE_IMBALANCE_SQL),
 ]
 
 
@@ -25,7 +27,7 @@ def _norm(row):
 def test_matches_reference_sql(spark, data_root, folder, name, sql):
     d = data_root / folder
     con = duckdb.connect()
-    for table in ["readings", "hourly", "daily_counts"]:
+    for table in ["readings", "monitor_readings", "hourly", "daily_counts"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{d / (table + '.parquet')}')")
     want = sorted((_norm(r) for r in con.execute(sql).fetchall()), key=repr)
     got = sorted((_norm(tuple(r)) for r in getattr(catalog, name)(spark, str(d)).collect()), key=repr)
