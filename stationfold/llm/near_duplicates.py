@@ -13,8 +13,10 @@ shingles is at least 0.75; groups are closed over links. Steps:
 4. Shingle sets of the surviving pairs decide exactly.
 5. Groups found so far collapse. Where a key still holds several groups, another
    document of the key meets those of other groups, and so on while groups merge.
-   At the end, the signatures outside a key's largest group are compared in blocks
-   with all under the key, so a link between any two of them is found as well.
+   At the end, the documents outside a key's largest group are compared in blocks
+   with all under the key, so a link between any two of them is found as well. The
+   blocks also hold shingle sets (samples of very large ones), so that many similar
+   documents just below the similarity leave no pairs behind.
 
 With 32 bands of 5 values, a pair at exactly 0.75 shares no band with a chance of
 0.0002, at 0.8 with one in 300,000.
@@ -25,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,10 +46,14 @@ MISS = 1e-5
 MERGING_SHARE = 0.01
 # Documents per block when those still apart are compared with all under their key.
 BLOCK = 256
+# Larger shingle sets are halved, by their hashes, until they hold about this many at most for a comparison in blocks.
+SAMPLE = 1024
 # Ids up to this many (about 50 MB as a hash table) are sent to every task to pick their texts.
 MOST_SENT_IDS = 1_000_000
 
 _HASHES = BANDS * PER_BAND
+# Largest hash in a sample of each level.
+_LIMITS = np.array([(1 << (64 - level)) - 1 for level in range(40)], np.uint64)
 _KEYS = mixed(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
 _XOR, _TIMES = _KEYS[:_HASHES], _KEYS[_HASHES:] | np.uint64(1)
 _BAND_TIMES = mixed(np.arange(1001, 1001 + PER_BAND, dtype=np.uint64)) | np.uint64(1)
@@ -95,6 +102,36 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
 
+def sampling_level(n_shingles: int) -> int:
+    """How often a set of this size is halved for its sample; 0 for a whole set."""
+    return max(0, math.ceil(math.log2(max(1, n_shingles) / SAMPLE)))
+
+
+def sample(shingles: np.ndarray) -> np.ndarray:
+    """The sorted shingles whose hashes lie below the limit of the set's level."""
+    return shingles[: np.searchsorted(shingles, _LIMITS[sampling_level(len(shingles))], side="right")]
+
+
+def _samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        sets = [sample(shingle_hashes(normalized(text))).tobytes() for text in batch["text"]]
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "sample": sets})
+
+
+@lru_cache(maxsize=None)
+def fewest_common(union: int) -> int:
+    """The fewest common values at which two samples with this many values together can come from similar enough sets.
+
+    The posterior bound of :func:`fewest_matches`, with ``union`` draws.
+    """
+    n, total, m = union + 1, 0.0, -1
+    while total < MISS:
+        m += 1
+        choices = math.lgamma(n + 1) - math.lgamma(m + 1) - math.lgamma(n - m + 1)
+        total += math.exp(choices + m * math.log(SIMILARITY) + (n - m) * math.log(1 - SIMILARITY))
+    return m
+
+
 def fewest_matches(similarity: float = SIMILARITY, miss: float = MISS) -> list[int]:
     """For each batch end n, the fewest equal values at which a pair stays in.
 
@@ -151,14 +188,47 @@ def surviving_in_blocks(left: list[bytes], right: list[bytes], least: list[int])
     return i, j
 
 
+def common_values(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """How many values each array of ``left`` shares with each of ``right``; values of one array are distinct."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(v) for v in x])) for x in (left, right)]
+    shared = np.intersect1d(sides[0][0], sides[1][0])
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), width):
+        columns = shared[start : start + width]
+        held = []
+        for (values, owners), side in zip(sides, (left, right), strict=True):
+            at = np.minimum(np.searchsorted(columns, values), len(columns) - 1)
+            found = columns[at] == values
+            matrix = np.zeros((len(side), len(columns)), np.float32)
+            matrix[owners[found], at[found]] = 1
+            held.append(matrix)
+        common += held[0] @ held[1].T
+    return common.astype(np.int64)
+
+
+def similar_samples(left: list[dict], right: list[dict], i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which pairs (left[i], right[j]) may reach the similarity by their samples; whole sets decide exactly."""
+    samples = [[np.frombuffer(x["sample"], np.uint64) for x in side] for side in (left, right)]
+    levels = [np.array([sampling_level(x["n_shingles"]) for x in side]) for side in (left, right)]
+    # Samples of different levels are compared below the lower limit.
+    level = np.maximum(levels[0][i], levels[1][j])
+    within = [np.array([np.searchsorted(v, _LIMITS, side="right") for v in side]) for side in samples]
+    common = common_values(*samples)[i, j]
+    union = within[0][i, level] + within[1][j, level] - common
+    exact = 100 * common >= round(100 * SIMILARITY) * union
+    return np.where(level == 0, exact, common >= np.array([fewest_common(int(n)) for n in union], np.int64))
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with an id in the written table ``ids``."""
+    return docs.join(F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids, "doc_id", "left_semi")
+
+
 def _links(spark: SparkSession, docs: DataFrame, survivors: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets reach the similarity, as (src, dst)."""
     survivors = materialize(spark, survivors.distinct(), "survivors")
     ids = materialize(spark, survivors.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "survivor-ids")
-    if ids.count() <= MOST_SENT_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, "doc_id", "left_semi")
-    sets = materialize(spark, texts.mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
+    sets = materialize(spark, _texts_of(docs, ids).mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     both = survivors.join(_of(sets, "b", "shingles"), "b").join(_of(sets, "a", "shingles"), "a")
     common = both.select(
         "a",
@@ -192,24 +262,32 @@ def _pairs_with_new_centres(open_rows: DataFrame, turn: int) -> DataFrame:
     return _ordered(open_rows.join(centres, "key").where("label != of"))
 
 
-def _surviving_left(open_rows: DataFrame, signatures: DataFrame) -> DataFrame:
+def _surviving_left(spark: SparkSession, docs: DataFrame, open_rows: DataFrame, signatures: DataFrame) -> DataFrame:
     """Surviving pairs (a, b) under a key that are in different groups, each with one end outside the key's largest group.
 
-    The documents outside are compared with all of the key in blocks, so only survivors become rows.
+    The documents outside are compared with all of the key in blocks, first by signature, then by
+    shingles, so only pairs that are linked, or can't be told from linked ones, become rows.
     """
     least = fewest_matches()
-    signed = open_rows.join(signatures, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / BLOCK)))
+    ids = materialize(spark, open_rows.select("doc_id").distinct(), "open-ids")
+    samples = materialize(spark, _texts_of(docs, ids).mapInPandas(_samples, "doc_id long, sample binary"), "samples")
+    signed = open_rows.join(signatures.join(samples, "doc_id"), "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("rows") / BLOCK)))
 
     def blocks(rows: DataFrame, side: str) -> DataFrame:
-        lists = [F.sort_array(F.collect_list(F.struct("doc_id", "label", "signature"))).alias(side)]
+        lists = [F.sort_array(F.collect_list(F.struct("doc_id", "label", "n_shingles", "signature", "sample"))).alias(side)]
         return rows.groupBy("key", "block").agg(*lists).drop("block")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for outside, whole in zip(batch["outside"], batch["whole"], strict=True):
                 i, j = surviving_in_blocks([x["signature"] for x in outside], [x["signature"] for x in whole], least)
-                found = [(outside[x], whole[y]) for x, y in zip(i, j, strict=True)]
-                ids = [sorted((x["doc_id"], y["doc_id"])) for x, y in found if x["label"] != y["label"]]
+                labels = [np.array([x["label"] for x in side]) for side in (outside, whole)]
+                apart = labels[0][i] != labels[1][j]
+                i, j = i[apart], j[apart]
+                if len(i):
+                    similar = similar_samples(outside, whole, i, j)
+                    i, j = i[similar], j[similar]
+                ids = [sorted((outside[x]["doc_id"], whole[y]["doc_id"])) for x, y in zip(i, j, strict=True)]
                 yield pd.DataFrame(ids, columns=["a", "b"], dtype="int64")
 
     pairs = blocks(signed.where("outside"), "outside").join(blocks(signed, "whole"), "key")
@@ -248,7 +326,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     centres = keyed.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last")).where("last > centre")
     centres = materialize(spark, centres.select("key", "centre"), "band-centres")
     shared = materialize(spark, keyed.join(centres, "key"), "shared-bands")
-    signatures = members.where("signature is not null").select("doc_id", "signature")
+    signatures = members.where("signature is not null").select("doc_id", "n_shingles", "signature")
     near = shared.where("doc_id > centre").select(F.col("centre").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _links(spark, docs, _surviving(signatures, near))
     labels = materialize(spark, connected_components(spark, links), "groups")
@@ -259,7 +337,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
             more = _links(spark, docs, _surviving(signatures, pairs))
             last, merging = False, more.count() >= MERGING_SHARE * pairs.count()
         else:
-            more, last = _links(spark, docs, _surviving_left(open_rows, signatures)), True
+            more, last = _links(spark, docs, _surviving_left(spark, docs, open_rows, signatures)), True
         if not more.isEmpty():
             # Groups stand for their links: each document with its group's smallest id.
             joined = labels.select(F.col("vertex").alias("src"), F.col("label").alias("dst")).unionByName(more)

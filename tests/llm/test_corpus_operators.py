@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from stationfold.llm import decontamination, mixing, near_duplicates, sharding, url_filter
@@ -49,6 +50,50 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
+def test_many_documents_just_below_the_similarity_leave_no_pairs(spark, monkeypatch):
+    """Copies of one text with other words in places: about 0.6 alike, but for one linked pair in each ten."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for n in range(60):
+        words = list(base)
+        for at in rng.sample(range(5, 145), 7):
+            words[at] = f"x{n}"
+        texts.append(" ".join(words))
+        if n % 10 == 0:
+            texts.append(" ".join([*words, "more"]))
+    texts = dict(enumerate(texts))
+    docs = spark.createDataFrame([(i, t, None, None, "x") for i, t in texts.items()], SCHEMA)
+    compared = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda s, d, pairs: compared.append(pairs.count()) or links(s, d, pairs))
+    rows = near_duplicates.near_duplicates(spark, docs).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == groups(texts)
+    assert max(compared) <= 2 * len(texts)
+
+
+def test_samples_of_large_sets_rule_out_only_what_is_far_apart():
+    rng = np.random.default_rng(3)
+
+    def pair(n, similarity):
+        values = rng.integers(0, 1 << 64, 2 * n, np.uint64)
+        own = round(n * (1 - similarity) / (1 + similarity))
+        return [np.sort(values[:n]), np.sort(values[own : n + own])]
+
+    def similar(sets):
+        a, b = [[{"n_shingles": len(s), "sample": near_duplicates.sample(s).tobytes()}] for s in sets]
+        return bool(near_duplicates.similar_samples(a, b, np.array([0]), np.array([0]))[0])
+
+    for n in (40, 1000, 1500, 40_000):
+        assert all(similar(pair(n, 0.78)) for _ in range(20))
+        assert not any(similar(pair(n, 0.55)) for _ in range(20))
+    whole = pair(2100, 0.9)
+    assert similar([whole[0], whole[1][:2000]])  # samples of different levels
+    left, right = [[np.unique(rng.integers(0, 50, k).astype(np.uint64)) for k in (0, 1, 30, 80)] for _ in range(2)]
+    want = [[len(set(a.tolist()) & set(b.tolist())) for b in right] for a in left]
+    assert near_duplicates.common_values(left, right, width=7).tolist() == want
+
+
 def filled(sizes, weights):
     """Targets by resharing the excess until none is above its limit."""
     total, capped = sum(sizes), set()
