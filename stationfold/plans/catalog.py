@@ -4,7 +4,8 @@
 ``readings``, ``monitor_readings``, ``hourly``, ``daily_counts``, ``has_data``,
 ``flat_stations``, ``corrections``, ``ledger`` and ``station_types``. Queries on
 the registry first write the rule-checked snapshot rows to the checkpoint folder;
-the rest runs when the caller acts on the returned DataFrame.
+the rest runs when the caller acts on the returned DataFrame. If the folder holds
+a registry store named ``registry``, they read its published tables instead.
 """
 
 from __future__ import annotations
@@ -53,8 +54,15 @@ def normalized_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot rows that cannot be stored, with every reason."""
-    return _reg(spark, tables_dir).quarantined
+    """Snapshot rows that cannot be stored, with every reason, as a load of all files quarantines them.
+
+    The load leaves the files of these rows unprocessed in its ledger.
+    """
+    root = work_dir(spark, "registry-store")
+    store.load_snapshots(spark, read_table(spark, tables_dir, "snapshot_files"), root, reparse=True)
+    quarantine = store.RegistryStore(spark, root).quarantine()
+    expected = _reg(spark, tables_dir).normalized.transform(rows.quarantined_rows)
+    return expected.limit(0) if quarantine is None else quarantine.select(*expected.columns)
 
 
 # ---- the fold ------------------------------------------------------------------------------------------------
@@ -72,14 +80,9 @@ def reparse_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest ledger after a load of the pending files."""
-    reg = _reg(spark, tables_dir)
-    old = read_table(spark, tables_dir, "ledger")
-    pending = ledger.pending_files(reg.candidates, old)
-    todo = reg.candidates.join(pending.select("path"), "path", "left_semi")
-    scanned = snapshots.scan_snapshots(todo)
-    bad = rows.quarantined_rows(rows.normalize_rows(scanned))
-    return ledger.updated_ledger(old, ledger.file_outcomes(todo, scanned, bad))
+    """The ingest ledger that a load of the pending files writes after it has published the registry."""
+    files, old = read_table(spark, tables_dir, "snapshot_files"), read_table(spark, tables_dir, "ledger")
+    return store.load_snapshots(spark, files, work_dir(spark, "registry-store"), ledger=old).ledger
 
 
 def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:

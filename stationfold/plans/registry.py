@@ -3,6 +3,8 @@
 :class:`RegistryFrames` reads the snapshot file listing once and exposes every
 stage of the fold as a lazily built DataFrame, so each query composes only
 what it needs and Catalyst sees one plan from the file scan to the result.
+:class:`PublishedRegistry` offers the same frames from the tables that a registry
+store has published.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stationfold.operators import geometry, registry, rows, temporal
-from stationfold.session import materialize
+from stationfold.plans.store import RegistryStore
+from stationfold.session import folder_exists, materialize
 from stationfold.sources import snapshots
 from stationfold.sources.tables import read_table
 
@@ -27,6 +30,10 @@ class RegistryFrames:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "RegistryFrames":
+        """The published registry in ``tables_dir/registry`` if there is one, else the fold of ``snapshot_files``."""
+        root = f"{tables_dir.rstrip('/')}/registry"
+        if folder_exists(spark, root) and (store := RegistryStore(spark, root)).latest_generation("registry") is not None:
+            return PublishedRegistry(spark, store, tables_dir)
         return cls(spark, read_table(spark, tables_dir, "snapshot_files"))
 
     @cached_property
@@ -106,3 +113,52 @@ class RegistryFrames:
     @cached_property
     def retirements(self) -> DataFrame:
         return temporal.retirement_dates(self.lifespans, self.latest, self.calendar)
+
+
+class PublishedRegistry(RegistryFrames):
+    """Registry frames over a store's newest generation.
+
+    Raw snapshot files are read only by queries about the files themselves.
+    """
+
+    def __init__(self, spark: SparkSession, store: RegistryStore, tables_dir: str):
+        self.spark = spark
+        self.store = store
+        self.tables_dir = tables_dir
+        self.materialize = True
+        self.generation = store.latest_generation("registry")
+
+    def _table(self, name: str) -> DataFrame:
+        return self.store.table(name, self.generation)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "snapshot_files")
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        return self.store.accepted_rows()
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return self._table("stations")
+
+    @cached_property
+    def versions(self) -> DataFrame:
+        return self._table("station_versions")
+
+    @cached_property
+    def districts(self) -> DataFrame:
+        return self._table("station_districts")
+
+    @cached_property
+    def freeways(self) -> DataFrame:
+        return self._table("station_freeways")
+
+    @cached_property
+    def types(self) -> DataFrame:
+        return self._table("station_types")
+
+    @cached_property
+    def points(self) -> DataFrame:
+        return self._table("station_points")

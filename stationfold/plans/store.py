@@ -99,6 +99,10 @@ class RegistryStore:
         log = self._read(f"{self.root}/row_log")
         return log if log is None else log.where(F.col("run") >= (self.latest_generation("reparse") or 0))
 
+    def accepted_rows(self) -> DataFrame:
+        """The accepted rows that the registry is folded from."""
+        return _live_rows(self.row_log()).select(*rows.NORMALIZED_COLUMNS)
+
     def quarantine(self) -> DataFrame | None:
         """Rejected rows of each file's latest run, so a file that is read again never counts twice."""
         rejected, read = self._read(f"{self.root}/quarantine"), self._read(f"{self.root}/pending")

@@ -5,7 +5,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from stationfold.plans import store
+from stationfold.plans import catalog, store
 from stationfold.sources import snapshots
 
 HEADER = "ID\tFwy\tDir\tDistrict\tCounty\tCity\tState_PM\tAbs_PM\tLatitude\tLongitude\tLength\tType\tLanes\tName\tUser_ID_1\tUser_ID_2\tUser_ID_3\tUser_ID_4"
@@ -108,6 +108,31 @@ def test_rerun_keeps_one_quarantined_row(spark, tmp_path):
     assert store.RegistryStore(spark, root).quarantine().count() == 1
 
 
+def test_views_read_a_published_registry_as_they_read_raw_files(spark, files, tmp_path):
+    raw, published = tmp_path / "raw", tmp_path / "published"
+    files.write.parquet(str(raw / "snapshot_files.parquet"))
+    store.load_snapshots(spark, files, str(published / "registry"))  # this folder holds no raw files
+    queries = ["current_stations", "latest_stations", "active_stations", "retired_stations", "station_type", "carry_coordinates"]
+    for query in queries:
+        want, got = [getattr(catalog, query)(spark, str(folder)) for folder in (raw, published)]
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), query
+    assert catalog.current_stations(spark, str(published)).count() > 0
+
+
+def test_ledger_and_quarantine_queries_return_what_a_load_writes(spark, files, tmp_path):
+    files.write.parquet(str(tmp_path / "snapshot_files.parquet"))
+    spark.createDataFrame([], store.LEDGER_SCHEMA).write.parquet(str(tmp_path / "ledger.parquet"))
+    rejected = catalog.quarantined_rows(spark, str(tmp_path)).collect()
+    assert [(r["station_id"], str(r["version"]), r["reasons"]) for r in rejected] == [(1, "2014-03-01", ["unknown_type"])]
+    ledger = catalog.ingest_ledger(spark, str(tmp_path)).collect()
+    assert {str(r["version"]): r["processed"] for r in ledger} == {
+        "2014-01-01": True, "2014-02-01": True, "2014-03-01": False, "2014-04-01": True,
+    }
+    files.limit(0).write.parquet(str(tmp_path / "none" / "snapshot_files.parquet"))
+    assert catalog.quarantined_rows(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_rows_before_a_reparse_stay_out(spark, tmp_path):
     a, b, c = [(f"/t/d07_text_meta_2014_0{m}_01.txt", [line(1, lanes=m)]) for m in (1, 2, 3)]
     root = str(tmp_path / "s")
