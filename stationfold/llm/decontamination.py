@@ -1,9 +1,9 @@
 """Benchmark decontamination that also catches questions with changed numbers and names.
 
-Texts are reduced to templates: numbers, names and units become typed
-placeholders. Windows of template words are joined by hash with those of the
-benchmark. Where windows line up, the values behind the placeholders must map one
-to one; then the text is the benchmark's, at most with other parameters.
+A passage is 13 words in a row, or a shorter benchmark item in full. Passages are
+joined by hash of their template, which has typed placeholders for numbers, names
+and units. The values behind the placeholders must map one to one;
+then the text is the benchmark's, at most with other parameters.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from stationfold.session import materialize
 
+# Words in a row that make a leak. Shorter items must match in full.
+PASSAGE = 13
+# Leaks are measured in windows of this many words.
 WINDOW = 8
-# Windows in a row that make a leak: 13 words. Shorter items must match in full.
-ENOUGH_WINDOWS = 6
-# Placeholders that a benchmark window may have.
-MOST_SLOTS = 4
-# Benchmark windows up to this many (under 100 MB as a hash table) are sent to every task.
-MOST_SENT_WINDOWS = 1_000_000
+# Benchmark passages up to this many (under 200 MB as a hash table) are sent to every task.
+MOST_SENT_PASSAGES = 1_000_000
 
 NUMBER, NAME, UNIT = "‹num›", "‹name›", "‹unit›"
 # What separates words: white space and punctuation, one by one, which Java matches faster than ranges.
@@ -50,58 +49,45 @@ def template_words(text: Column) -> Column:
     return _tokens(F.when(text.rlike("[0-9]"), measured).otherwise(named))
 
 
-def _window_hash(words: Column, at: Column, length: int) -> Column:
-    return F.xxhash64(F.lit(length), *[F.get(words, at + i) for i in range(length)])
-
-
-def _aligned(matches: DataFrame, length: int) -> DataFrame:
-    """Matched windows with the pairs of values (benchmark's, document's) behind their placeholders."""
-    # Most windows have no placeholder, and their texts are not split again.
-    has_slot = F.exists(F.slice("words", F.col("at") + 1, length), lambda w: w.startswith("‹"))
-    plain = F.when(has_slot, plain_words(F.col("text")))
-    pairs = F.array_compact(
-        F.array(
-            *[
-                F.when(
-                    F.get("words", F.col("at") + i).startswith("‹"),
-                    F.struct(F.get("item_words", F.lit(i)).alias("item"), F.get("plain", F.col("at") + i).alias("doc")),
-                )
-                for i in range(length)
-            ]
-        )
-    )
-    return matches.withColumn("plain", plain).select(
-        "doc_id", "item_id", "item_windows", (F.col("at") - F.col("item_at")).alias("shift"), "at", pairs.alias("pairs")
-    )
+def _passage(words: str, at: Column, length: Column | int) -> Column:
+    return F.slice(words, at + 1, length)
 
 
-def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
-    """Template windows of ``items`` (item_id, words, plain): one row per hash, owned by the smallest item id.
+def benchmark_passages(items: DataFrame) -> DataFrame:
+    """Passages of ``items`` (item_id, words, plain) by ``hash``, with the places of their placeholders in ``slots``.
 
-    The first word of an item may follow another sentence part in a document,
-    where its capital makes it a name, so its window is listed both ways.
+    Passages with the same template are one row, owned by the smallest item id.
+    A passage is listed by its template, unless more than half of that is
+    placeholders, which any list of numbers or names would match. The first word of an item may follow another sentence part
+    in a document, where its capital makes it a name, so that template is listed
+    both ways.
     """
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - length))
-    windows = items.select("item_id", "words", "plain", (F.size("words") - length + 1).alias("item_windows"), starts.alias("item_at"))
-    as_name = F.concat(F.array(F.lit(NAME)), F.slice("words", 2, length))
-    both = windows.unionByName(windows.where("item_at = 0").withColumn("words", as_name))
-    slots = F.size(F.filter(F.slice("words", F.col("item_at") + 1, length), lambda w: w.startswith("‹")))
-    usable = both.where(slots <= min(MOST_SLOTS, length // 2)).select(
-        _window_hash(F.col("words"), F.col("item_at"), length).alias("hash"),
-        F.struct("item_id", "item_at", "item_windows", F.slice("plain", F.col("item_at") + 1, length).alias("item_words")).alias("w"),
+    length = F.least(F.size("words"), F.lit(PASSAGE))
+    at = F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("item_at")
+    placed = items.select("item_id", "words", "plain", length.alias("length"), at)
+    passages = placed.select(
+        "item_id", "item_at", "length",
+        _passage("words", F.col("item_at"), F.col("length")).alias("form"),
+        _passage("plain", F.col("item_at"), F.col("length")).alias("item_words"),
     )
-    return usable.groupBy("hash").agg(F.min("w").alias("w")).select("hash", "w.*")
+    as_name = F.concat(F.array(F.lit(NAME)), F.slice("form", 2, PASSAGE))
+    templates = passages.unionByName(passages.where("item_at = 0").withColumn("form", as_name))
+    slots = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.get("form", i).contains("‹"))
+    listed = templates.withColumn("slots", slots).where(2 * F.size("slots") <= F.col("length")).withColumn("hash", F.xxhash64("form"))
+    owner = F.min(F.struct("item_id", "item_at", "length", "slots", "item_words")).alias("owner")
+    return listed.groupBy("hash").agg(owner).select("hash", "owner.*")
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents of ``docs`` (doc_id, text) that hold passages of ``benchmark`` (item_id, text).
 
     One row per contaminated document: ``doc_id``, ``item_ids`` (ascending) and
-    ``n_windows``, the number of matching 8-word windows. A document counts when
-    windows whose values map one to one cover 13 words, or a shorter item in
-    full. Items with fewer than 8 words are one window. NULL and empty texts match
-    nothing; rows that repeat an id are judged together; rows without an id give
-    at most one row. Of benchmark items that share a passage the smallest id is named.
+    ``n_windows``, the number of 8-word windows within its leaked passages. A
+    document counts when it holds 13 words in a row of an item, or a shorter item
+    in full, with values that map one to one wherever the document follows that
+    item. NULL and empty texts match nothing; rows that
+    repeat an id are judged together; rows without an id give at most one row. Of
+    benchmark items that share a passage the smallest id is named.
     """
     items = benchmark.where(F.col("text").isNotNull()).select(
         "item_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain")
@@ -112,37 +98,31 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     items = items.where(F.array_join("words", "") != "").select(
         "item_id", F.slice("words", first, inner).alias("words"), F.slice("plain", first, inner).alias("plain")
     )
-    items = materialize(spark, items, "benchmark-items")
-    lengths = sorted(r[0] for r in items.select(F.least(F.size("words"), F.lit(WINDOW))).distinct().collect())
-    templates = docs.where(F.col("text").isNotNull()).select("doc_id", "text", template_words(F.col("text")).alias("words"))
-    found = None
-    for length in lengths:
-        own = items.where((F.size("words") >= WINDOW) if length == WINDOW else (F.size("words") == length))
-        windows = materialize(spark, benchmark_windows(own, length), "benchmark-windows")
-        if windows.count() <= MOST_SENT_WINDOWS:
-            windows = F.broadcast(windows)
-        # Shorter texts have no window. As a filter, the condition would split each text twice.
-        starts = F.explode(F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))).alias("at")
-        placed = templates.select("doc_id", "text", "words", starts)
-        matches = placed.withColumn("hash", _window_hash(F.col("words"), F.col("at"), length)).join(windows, "hash")
-        aligned = _aligned(matches, length)
-        found = aligned if found is None else found.unionByName(aligned)
-    if found is None:
-        found = spark.createDataFrame([], "doc_id long, item_id long, item_windows int, shift int, at int, pairs array<struct<item: string, doc: string>>")
-    runs = found.groupBy("doc_id", "item_id", "shift").agg(
-        F.count_distinct("at").alias("n"),
-        F.max("item_windows").alias("item_windows"),
+    passages = materialize(spark, benchmark_passages(materialize(spark, items, "benchmark-items")), "benchmark-passages")
+    lengths = sorted(r[0] for r in passages.select("length").distinct().collect())
+    if passages.count() <= MOST_SENT_PASSAGES:
+        passages = F.broadcast(passages)
+    texts = docs.where(F.col("text").isNotNull()).select(
+        "doc_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain")
+    )
+    placed = texts.select("doc_id", "words", "plain", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
+    # At the end of a text, longer passages are cut to what is left, which is a passage there as well.
+    hashes = [F.xxhash64(_passage(form, F.col("at"), n)) for n in lengths or [PASSAGE] for form in ("words",)]
+    hashed = placed.select("doc_id", "at", _passage("plain", F.col("at"), PASSAGE).alias("doc_words"), F.explode(F.array(*hashes)).alias("hash"))
+    values = F.transform("slots", lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i).alias("doc")))
+    matches = hashed.join(passages, "hash").select(
+        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("pairs"),
+        F.sequence("at", F.col("at") + F.greatest(F.col("length") - WINDOW, F.lit(0))).alias("windows"),
+    )
+    runs = matches.groupBy("doc_id", "item_id", "shift").agg(
+        F.array_distinct(F.flatten(F.collect_set("windows"))).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
-    one_to_one = F.lit(True)
-    for side in ("item", "doc"):
-        one_to_one = one_to_one & (F.size(F.array_distinct(f"pairs.{side}")) == F.size("pairs"))
-    leaks = runs.where(one_to_one).groupBy("doc_id").agg(
+    both_ways = [F.size(F.array_distinct(f"pairs.{side}")) == F.size("pairs") for side in ("item", "doc")]
+    return runs.where(both_ways[0] & both_ways[1]).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        F.sum("n").alias("n_windows"),
-        F.max(F.col("n") >= F.col("item_windows")).alias("whole"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("long").alias("n_windows"),
     )
-    return leaks.where((F.col("n_windows") >= ENOUGH_WINDOWS) | F.col("whole")).drop("whole")
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:

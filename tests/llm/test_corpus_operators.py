@@ -147,6 +147,20 @@ def test_benchmark_passages_with_other_values(spark):
     assert decontamination.find_leaks(spark, docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items, 1)), "item_id long, text string")
+    return {r["doc_id"]: r["item_ids"] for r in decontamination.find_leaks(spark, docs, benchmark).collect()}
+
+
+def test_scattered_benchmark_phrases_are_no_leak(spark):
+    # Made-up texts.
+    phrases = [" ".join(f"{c}{i}" for i in "qrstuvwx") for c in "abcdef"]
+    items = [f"some words before {p} and some words after number {c}" for p, c in zip(phrases, "uvwxyz", strict=True)]
+    repeated = " then came something else ".join([phrases[0]] * 8)
+    assert leaks(spark, [repeated, " while nobody looked ".join(phrases), f"oh {items[3]} oh"], items) == {2: [4]}
+
+
 def test_pages_by_rule_and_by_links(spark):
     # Made-up pages: "farm.org" links to a blocked host, "friend.org" is linked from a trusted one.
     link = '<a class="x" href="{}">y</a>'.format
