@@ -56,7 +56,7 @@ def _passage(words: str, at: Column, length: Column | int) -> Column:
 def benchmark_passages(items: DataFrame) -> DataFrame:
     """Passages of ``items`` (item_id, words, plain) by ``hash``, with the places of their placeholders in ``slots``.
 
-    Passages with the same template are one row, owned by the smallest item id.
+    Passages with the same plain words are one row, owned by the smallest item id.
     A passage is listed by its template, unless more than half of that is
     placeholders, which any list of numbers or names would match. The first word of an item may follow another sentence part
     in a document, where its capital makes it a name, so that template is listed
@@ -74,8 +74,8 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
     templates = passages.unionByName(passages.where("item_at = 0").withColumn("form", as_name))
     slots = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.get("form", i).contains("‹"))
     listed = templates.withColumn("slots", slots).where(2 * F.size("slots") <= F.col("length")).withColumn("hash", F.xxhash64("form"))
-    owner = F.min(F.struct("item_id", "item_at", "length", "slots", "item_words")).alias("owner")
-    return listed.groupBy("hash").agg(owner).select("hash", "owner.*")
+    owner = F.min(F.struct("item_id", "item_at")).alias("owner")
+    return listed.groupBy("hash", "length", "slots", "item_words").agg(owner).select("hash", "length", "slots", "item_words", "owner.*")
 
 
 def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:

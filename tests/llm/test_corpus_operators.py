@@ -161,6 +161,13 @@ def test_scattered_benchmark_phrases_are_no_leak(spark):
     assert leaks(spark, [repeated, " while nobody looked ".join(phrases), f"oh {items[3]} oh"], items) == {2: [4]}
 
 
+def test_benchmark_items_that_share_a_template(spark):
+    # Made-up questions.
+    item = "On market day the farmer sold {} apples and {} pears to the old baker in town".format
+    copies = ["Read this. " + item(5, 7), "Read this. " + item(8, 8), "Read this. " + item(3, 4)]
+    assert set(leaks(spark, copies, [item(5, 5), item(5, 7)])) == {0, 1, 2}
+
+
 def test_pages_by_rule_and_by_links(spark):
     # Made-up pages: "farm.org" links to a blocked host, "friend.org" is linked from a trusted one.
     link = '<a class="x" href="{}">y</a>'.format
