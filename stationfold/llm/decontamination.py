@@ -2,7 +2,7 @@
 
 A passage is 13 words in a row, or a shorter benchmark item in full. Passages are
 joined by hash of their template, which has typed placeholders for numbers, names
-and units. The values behind the placeholders must map one to one;
+and units. The values behind the placeholders must be the same or map one to one;
 then the text is the benchmark's, at most with other parameters.
 """
 
@@ -84,8 +84,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     One row per contaminated document: ``doc_id``, ``item_ids`` (ascending) and
     ``n_windows``, the number of 8-word windows within its leaked passages. A
     document counts when it holds 13 words in a row of an item, or a shorter item
-    in full, with values that map one to one wherever the document follows that
-    item. NULL and empty texts match nothing; rows that
+    in full: word for word, or with other values that map one to one wherever the
+    document follows that item. NULL and empty texts match nothing; rows that
     repeat an id are judged together; rows without an id give at most one row. Of
     benchmark items that share a passage the smallest id is named.
     """
@@ -114,12 +114,15 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
         "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("pairs"),
         F.sequence("at", F.col("at") + F.greatest(F.col("length") - WINDOW, F.lit(0))).alias("windows"),
     )
-    runs = matches.groupBy("doc_id", "item_id", "shift").agg(
+    # What is copied word for word counts whatever the values elsewhere are.
+    changed = F.exists("pairs", lambda p: p["item"] != p["doc"])
+    runs = matches.groupBy("doc_id", "item_id", "shift", changed.alias("changed")).agg(
         F.array_distinct(F.flatten(F.collect_set("windows"))).alias("windows"),
         F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
     )
+    one_to_one = ~F.col("changed")
     both_ways = [F.size(F.array_distinct(f"pairs.{side}")) == F.size("pairs") for side in ("item", "doc")]
-    return runs.where(both_ways[0] & both_ways[1]).groupBy("doc_id").agg(
+    return runs.where(one_to_one | (both_ways[0] & both_ways[1])).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("long").alias("n_windows"),
     )

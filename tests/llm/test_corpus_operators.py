@@ -168,6 +168,12 @@ def test_benchmark_items_that_share_a_template(spark):
     assert set(leaks(spark, copies, [item(5, 5), item(5, 7)])) == {0, 1, 2}
 
 
+def test_a_changed_value_does_not_hide_a_verbatim_passage(spark):
+    # A made-up passage that names a year twice.
+    item = " ".join(["in 2012 the", *[f"w{chr(97 + i)}" for i in range(20)], "since 2012 and 2012 was", *[f"v{chr(97 + i)}" for i in range(20)]])
+    assert leaks(spark, ["so " + item.replace("and 2012", "and 2013")], [item]) == {0: [1]}
+
+
 def test_pages_by_rule_and_by_links(spark):
     # Made-up pages: "farm.org" links to a blocked host, "friend.org" is linked from a trusted one.
     link = '<a class="x" href="{}">y</a>'.format
