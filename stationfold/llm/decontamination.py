@@ -2,8 +2,9 @@
 
 A passage is 13 words in a row, or a shorter benchmark item in full. Passages are
 joined by hash of their template, which has typed placeholders for numbers, names
-and units. The values behind the placeholders must be the same or map one to one;
-then the text is the benchmark's, at most with other parameters.
+and units, or of their plain words, if they have little else than placeholders.
+Where only the templates agree, the values behind the placeholders must map one to
+one; then the text is the benchmark's with other parameters.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
 
     Passages with the same plain words are one row, owned by the smallest item id.
     A passage is listed by its template, unless more than half of that is
-    placeholders, which any list of numbers or names would match. The first word of an item may follow another sentence part
+    placeholders, which any list of numbers or names would match; then it is listed
+    by its plain words. The first word of an item may follow another sentence part
     in a document, where its capital makes it a name, so that template is listed
     both ways.
     """
@@ -73,7 +75,10 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
     as_name = F.concat(F.array(F.lit(NAME)), F.slice("form", 2, PASSAGE))
     templates = passages.unionByName(passages.where("item_at = 0").withColumn("form", as_name))
     slots = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.get("form", i).contains("‹"))
-    listed = templates.withColumn("slots", slots).where(2 * F.size("slots") <= F.col("length")).withColumn("hash", F.xxhash64("form"))
+    templates = templates.withColumn("slots", slots)
+    sparse = 2 * F.size("slots") <= F.col("length")
+    plain = templates.where(~sparse).withColumn("form", F.col("item_words")).withColumn("slots", F.array().cast("array<int>"))
+    listed = plain.unionByName(templates.where(sparse)).withColumn("hash", F.xxhash64("form"))
     owner = F.min(F.struct("item_id", "item_at")).alias("owner")
     return listed.groupBy("hash", "length", "slots", "item_words").agg(owner).select("hash", "length", "slots", "item_words", "owner.*")
 
@@ -107,7 +112,7 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     )
     placed = texts.select("doc_id", "words", "plain", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
     # At the end of a text, longer passages are cut to what is left, which is a passage there as well.
-    hashes = [F.xxhash64(_passage(form, F.col("at"), n)) for n in lengths or [PASSAGE] for form in ("words",)]
+    hashes = [F.xxhash64(_passage(form, F.col("at"), n)) for n in lengths or [PASSAGE] for form in ("plain", "words")]
     hashed = placed.select("doc_id", "at", _passage("plain", F.col("at"), PASSAGE).alias("doc_words"), F.explode(F.array(*hashes)).alias("hash"))
     values = F.transform("slots", lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("doc_words", i).alias("doc")))
     matches = hashed.join(passages, "hash").select(

@@ -174,6 +174,18 @@ def test_a_changed_value_does_not_hide_a_verbatim_passage(spark):
     assert leaks(spark, ["so " + item.replace("and 2012", "and 2013")], [item]) == {0: [1]}
 
 
+def test_copies_of_lists_and_titles(spark):
+    # Made-up items that are mostly numbers and names.
+    items = [
+        "Continue the series 2 3 5 7 11 13 17 19 23 29 31 37 41",
+        "We met Anna Bob Carl Dora Emil Fay Gus Hal Ida Jim Kim Lou Max",
+        "WHICH OF THESE RIVERS IS THE LONGEST ONE",
+        "Add 1 2 3 4 5 6 and double it",
+    ]
+    other = "Continue the series 1 4 9 16 25 36 49 64 81 100 121 144 169"
+    assert leaks(spark, [*[f"see {i} here" for i in items], other], items) == {i: [i + 1] for i in range(4)}
+
+
 def test_pages_by_rule_and_by_links(spark):
     # Made-up pages: "farm.org" links to a blocked host, "friend.org" is linked from a trusted one.
     link = '<a class="x" href="{}">y</a>'.format
