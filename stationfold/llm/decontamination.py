@@ -1,10 +1,11 @@
 """Benchmark decontamination that also catches questions with changed numbers and names.
 
 A passage is 13 words in a row, or a shorter benchmark item in full. Passages are
-joined by hash of their template, which has typed placeholders for numbers, names
-and units, or of their plain words, if they have little else than placeholders.
-Where only the templates agree, the values behind the placeholders must map one to
-one; then the text is the benchmark's with other parameters.
+joined by hash in two forms: their plain lower-case words, which finds copies
+whatever their case, punctuation and line breaks, and a template with typed
+placeholders for numbers, names and units. Where only the templates agree, the
+values behind the placeholders must map one to one; then the text is the
+benchmark's with other parameters.
 """
 
 from __future__ import annotations
@@ -22,8 +23,9 @@ WINDOW = 8
 MOST_SENT_PASSAGES = 1_000_000
 
 NUMBER, NAME, UNIT = "‹num›", "‹name›", "‹unit›"
-# What separates words: white space and punctuation, one by one, which Java matches faster than ranges.
-SEPARATORS = r"[ \t\n\r\x0B\f.,;:!?\"'()\[\]{}|*_`]+"
+# What separates words: white space and punctuation, one by one, which Java matches faster than ranges. The only range
+# has typographic dashes, quotes and dots.
+SEPARATORS = r"[ \t\n\r\x0B\f.,;:!?\"'()\[\]{}|*_`/\-\xA0\xA1\xAB\xBB\xBF\u2010-\u2027]+"
 # Units of measure and money, in full and abbreviated.
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons tonnes lb lbs pound pounds ounce ounces "
@@ -58,9 +60,9 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
     """Passages of ``items`` (item_id, words, plain) by ``hash``, with the places of their placeholders in ``slots``.
 
     Passages with the same plain words are one row, owned by the smallest item id.
-    A passage is listed by its template, unless more than half of that is
-    placeholders, which any list of numbers or names would match; then it is listed
-    by its plain words. The first word of an item may follow another sentence part
+    Every passage is listed by its plain words. It is also listed by its template,
+    unless more than half of that is placeholders, which any list of numbers or
+    names would match. The first word of an item may follow another sentence part
     in a document, where its capital makes it a name, so that template is listed
     both ways.
     """
@@ -75,10 +77,9 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
     as_name = F.concat(F.array(F.lit(NAME)), F.slice("form", 2, PASSAGE))
     templates = passages.unionByName(passages.where("item_at = 0").withColumn("form", as_name))
     slots = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.get("form", i).contains("‹"))
-    templates = templates.withColumn("slots", slots)
-    sparse = 2 * F.size("slots") <= F.col("length")
-    plain = templates.where(~sparse).withColumn("form", F.col("item_words")).withColumn("slots", F.array().cast("array<int>"))
-    listed = plain.unionByName(templates.where(sparse)).withColumn("hash", F.xxhash64("form"))
+    templates = templates.withColumn("slots", slots).where((F.size("slots") > 0) & (2 * F.size("slots") <= F.col("length")))
+    plain = passages.withColumn("form", F.col("item_words")).withColumn("slots", F.array().cast("array<int>"))
+    listed = plain.unionByName(templates).withColumn("hash", F.xxhash64("form"))
     owner = F.min(F.struct("item_id", "item_at")).alias("owner")
     return listed.groupBy("hash", "length", "slots", "item_words").agg(owner).select("hash", "length", "slots", "item_words", "owner.*")
 

@@ -186,6 +186,13 @@ def test_copies_of_lists_and_titles(spark):
     assert leaks(spark, [*[f"see {i} here" for i in items], other], items) == {i: [i + 1] for i in range(4)}
 
 
+def test_copies_with_other_case_punctuation_and_lines(spark):
+    # A made-up passage.
+    item = "The road to Paris was long. Then it rained, and old Anna didn't see Bob. They - both - slept in Rome until noon."
+    copies = [item.lower(), item.upper(), item.replace(".", ""), item.replace(" ", "\n"), item.replace("'", "’").replace("-", "—")]
+    assert leaks(spark, copies, [item]) == {i: [1] for i in range(5)}
+
+
 def test_pages_by_rule_and_by_links(spark):
     # Made-up pages: "farm.org" links to a blocked host, "friend.org" is linked from a trusted one.
     link = '<a class="x" href="{}">y</a>'.format
