@@ -2,13 +2,14 @@
 
 Texts are described by how often they use each hashed run of one to three bytes.
 A linear support vector machine per family separates it from the others; within a
-family, one machine per language separates it from its relatives.
+family, there is one machine for each pair of languages, and the machines vote.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -64,7 +65,7 @@ def fit_margins(x: np.ndarray, positive: np.ndarray, passes: int = 40, penalty:
 
 @dataclass
 class LanguageModel:
-    """Families with one machine each, and the languages of each family with one machine each."""
+    """Families with one machine each, and the languages of each family with one machine for each pair."""
 
     families: list[str]
     family_weights: np.ndarray
@@ -74,7 +75,7 @@ class LanguageModel:
         """The language and a confidence from 0 to 1."""
         row = np.append(features(text), np.float32(1))
         family, sure = _best(self.families, self.family_weights, row)
-        language, surer = _best(*self.languages[family], row)
+        language, surer = _elected(*self.languages[family], row)
         return language, sure * surer
 
 
@@ -87,6 +88,18 @@ def _best(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[str,
     return names[order[0]], 1 / (1 + float(np.exp(-2 * min(lead, 50.0))))
 
 
+def _elected(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[str, float]:
+    """The language that wins most pairs, on a tie by the sum of its margins; its closest pair gives the confidence."""
+    if len(names) == 1:
+        return names[0], 1.0
+    margins = np.zeros((len(names), len(names)))
+    for (a, b), margin in zip(combinations(range(len(names)), 2), weights @ row, strict=True):
+        margins[a, b], margins[b, a] = margin, -margin
+    first = max(range(len(names)), key=lambda i: ((margins[i] > 0).sum(), margins[i].sum()))
+    lead = 2 * float(np.delete(margins[first], first).min())
+    return names[first], 1 / (1 + float(np.exp(-2 * np.clip(lead, -50.0, 50.0))))
+
+
 def train_language_model(
     labelled: DataFrame, families: Mapping[str, str] = FAMILIES, per_language: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel | None:
@@ -118,13 +131,13 @@ def train_language_model(
     family = np.array([families.get(code, code) for code in lang])
     names = sorted(set(family))
 
-    def machines(rows: np.ndarray, labels: np.ndarray) -> tuple[list[str], np.ndarray]:
-        classes = sorted(set(labels))
-        if len(classes) == 1:
-            return classes, np.zeros((1, rows.shape[1]), np.float32)
-        return classes, np.stack([fit_margins(rows, labels == c) for c in classes])
+    def paired(code: str) -> tuple[list[str], np.ndarray]:
+        members = sorted(set(lang[family == code]))
+        either = [(a, np.isin(lang, (a, b))) for a, b in combinations(members, 2)]
+        return members, np.array([fit_margins(x[rows], lang[rows] == a) for a, rows in either])
 
-    return LanguageModel(names, machines(x, family)[1], {f: machines(x[family == f], lang[family == f]) for f in names})
+    apart = np.stack([fit_margins(x, family == f) for f in names]) if len(names) > 1 else np.zeros((1, x.shape[1]), np.float32)
+    return LanguageModel(names, apart, {f: paired(f) for f in names})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
