@@ -21,6 +21,9 @@ FEATURES = 1 << FEATURE_BITS
 # Most texts per language that training reads, the first by a hash of their id.
 TEXTS_PER_LANGUAGE = 400
 UNKNOWN = "und"
+# Texts below are unreadable or in an unknown language: random characters and foreign sentences mostly score 0.05 to 0.3,
+# texts in one known language more.
+LEAST_FAMILIARITY = 0.3
 # Languages named here share a family; any other language is a family of its own.
 FAMILIES = {
     "da": "germanic", "de": "germanic", "en": "germanic", "nl": "germanic", "no": "germanic", "sv": "germanic",
@@ -70,10 +73,24 @@ class LanguageModel:
     families: list[str]
     family_weights: np.ndarray
     languages: dict[str, tuple[list[str], np.ndarray]]
+    # The mean features of each language, at unit length.
+    means: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
         """The language and a confidence from 0 to 1."""
-        row = np.append(features(text), np.float32(1))
+        return self._decide(features(text))
+
+    def familiarity(self, text: str) -> float:
+        """From 0 to 1, how much the text is like one known language and not another.
+
+        The confidence alone only compares known languages, of which one is the
+        closest to any text; so it is multiplied by the likeness to their texts.
+        """
+        described = features(text)
+        return self._decide(described)[1] * float((self.means @ described).max())
+
+    def _decide(self, described: np.ndarray) -> tuple[str, float]:
+        row = np.append(described, np.float32(1))
         family, sure = _best(self.families, self.family_weights, row)
         language, surer = _elected(*self.languages[family], row)
         return language, sure * surer
@@ -137,7 +154,9 @@ def train_language_model(
         return members, np.array([fit_margins(x[rows], lang[rows] == a) for a, rows in either])
 
     apart = np.stack([fit_margins(x, family == f) for f in names]) if len(names) > 1 else np.zeros((1, x.shape[1]), np.float32)
-    return LanguageModel(names, apart, {f: paired(f) for f in names})
+    means = np.stack([x[lang == code, :-1].mean(axis=0) for code in sorted(set(lang))])
+    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    return LanguageModel(names, apart, {f: paired(f) for f in names}, means)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -156,7 +175,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return docs.select("doc_id", predict(readable).alias("found")).select("doc_id", "found.lang_pred", "found.score")
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.3) -> DataFrame:
+def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score: float = LEAST_FAMILIARITY) -> DataFrame:
     """The rows of ``docs`` whose text is in a language of the model; the others are unreadable or too uncertain.
 
     Without a model nothing can be judged, and all rows stay.
@@ -166,6 +185,6 @@ def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score:
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([t is not None and model.predict(t)[1] >= least_score for t in texts], dtype=bool)
+        return pd.Series([t is not None and model.familiarity(t) >= least_score for t in texts], dtype=bool)
 
     return docs.where(known(F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))))
