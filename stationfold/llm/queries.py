@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, secrets, sharding, url_filter
+from stationfold.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality,
+    secrets,
+    sharding,
+    token_shards,
+    url_filter,
+    whitening,
+)
+from stationfold.session import work_dir
 from stationfold.sources.tables import read_table
 
 SHARDS = 8
@@ -100,3 +115,25 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate documents each document belongs to, and the one that stays."""
     return near_duplicates.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+
+
+def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place, length and checksum of each document's token ids, as read back from compressed token shards.
+
+    ``tokenizer`` is a tokenizer file; by default the byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    path = work_dir(spark, "token-shards")
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_shards.write_token_shards(read_table(spark, tables_dir, "documents"), path, file)
+    stored = token_shards.read_token_documents(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of each embedding, rounded to 64ths first so that all sums are exact."""
+    entry = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = read_table(spark, tables_dir, "embeddings").where(whitening.usable(F.col("embedding")))
+    found = whitening.whiten(spark, vectors.select("vec_id", entry.alias("vector")), most_components=32)
+    return found.select(
+        "vec_id", "component", "n", F.col("deviation").cast("long").alias("deviation"), "whitened", "explained", "identity_error"
+    )
