@@ -23,6 +23,14 @@ def point_wkt(x: Column, y: Column) -> Column:
     return F.concat(F.lit("POINT("), plain_number(x), F.lit(" "), plain_number(y), F.lit(")"))
 
 
+def parsed_point(text: Column) -> Column:
+    """x and y of ``POINT(x y)`` text: POINT in any case, two plain decimal numbers, white space around any part. Else NULL."""
+    number = r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))"
+    pattern = rf"^\s*(?i:POINT)\s*\(\s*{number}\s+{number}\s*\)\s*$"
+    axes = [F.regexp_extract(text, pattern, i).try_cast("double").alias(axis) for i, axis in enumerate("xy", 1)]
+    return F.when(text.rlike(pattern), F.struct(*axes))
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres between two (latitude, longitude) positions in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

@@ -2,8 +2,10 @@
 
 A point has a surrogate ``gid``, its reference system (4269 NAD83 or 4326 WGS84,
 with a zero datum shift between them), ``x`` longitude and ``y`` latitude, and WKT
-text. Point ids follow one rule, ``2 * station_id`` for 4269 and
-``2 * station_id + 1`` for 4326, unique over both systems and stable across runs.
+text. The ids of points from snapshots are four times the station id, plus 0 for 4269
+and 1 for 4326, so they are stable across runs. Points from corrections and surveys
+are new geometry: their ids are four times the number of the stored entry, plus 2 or 3.
+The product wraps around in 64 bits, so no station id is too large.
 """
 
 from __future__ import annotations
@@ -14,15 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationfold.functions.geo import EARTH_RADIUS_M, SRID_NAD83, SRID_WGS84, haversine_m, point_wkt
+from stationfold.operators.cascade import Link, delete_cascade
 from stationfold.operators.components import connected_components
 from stationfold.operators.rows import load_order
 
 POINT_COLUMNS = ["station_id", "srid", "gid", "x", "y", "wkt"]
 
 
-def point_id(station_id: Column, srid: Column) -> Column:
-    """Surrogate point id: even for NAD83, odd for WGS84."""
-    return station_id * 2 + F.when(srid == SRID_WGS84, F.lit(1)).otherwise(F.lit(0))
+# Points and the stations' links to them both go with their geometry id.
+GEOMETRY_TABLES = ("geometry_ids", "points", "point_links")
+GEOMETRY_LINKS = (Link("points", "gid", "geometry_ids", "gid"), Link("point_links", "gid", "geometry_ids", "gid"))
+
+
+def point_id(owner: Column, srid: Column, corrected: bool = False) -> Column:
+    """Id of the point that a station, or a stored correction, has in a reference system."""
+    return F.shiftleft(owner.cast("bigint"), 2).bitwiseOR(F.when(srid == SRID_WGS84, F.lit(1)).otherwise(F.lit(0)) + 2 * corrected)
 
 
 def explode_points(located: DataFrame, lon: str = "lon", lat: str = "lat", extra: tuple[str, ...] = ()) -> DataFrame:
@@ -76,25 +84,54 @@ def wgs84_points(points: DataFrame) -> DataFrame:
     return points.where(F.col("srid") == SRID_WGS84).select("station_id", "gid", F.col("wkt").alias("geom"))
 
 
-def corrected_station_points(points: DataFrame, carried: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Apply per-axis coordinate overrides and rebuild both points of corrected stations.
+def geometry_tables(points: DataFrame) -> dict[str, DataFrame]:
+    """Station points as three tables: geometry ids, their points, and the stations' links to them."""
+    return {
+        "geometry_ids": points.select("gid"),
+        "points": points.select("gid", "srid", "x", "y", "wkt"),
+        "point_links": points.select("station_id", "srid", "gid"),
+    }
+
+
+def linked_points(tables: dict[str, DataFrame]) -> DataFrame:
+    """The inverse of :func:`geometry_tables`."""
+    return tables["point_links"].join(tables["points"].drop("srid"), "gid").select(*POINT_COLUMNS)
 
-    A correction's NULL axis falls back to the station's carried coordinate. When
-    both axes are then known, the station's two points are replaced (or created);
-    otherwise it keeps what it had. Corrections of unknown stations are ignored.
+
+def fixed_positions(fixes: DataFrame, carried: DataFrame) -> DataFrame:
+    """station_id, entry, lat and lon of each station that ``fixes`` give a full position.
+
+    Each axis is the last one given (by ``entry``), or else the station's carried
+    coordinate. Stations without both, and unknown stations, are left out.
     """
-    fixes = corrections.select(
-        "station_id", F.col("latitude").alias("fix_lat"), F.col("longitude").alias("fix_lon")
-    ).join(carried, "station_id").select(
+    last = {
+        axis: F.max_by(F.col(axis).cast("double"), F.when(F.col(axis).isNotNull(), F.col("entry"))) for axis in ("latitude", "longitude")
+    }
+    given = fixes.groupBy("station_id").agg(F.max("entry").alias("entry"), last["latitude"].alias("fix_lat"), last["longitude"].alias("fix_lon"))
+    return given.join(carried.select("station_id", "latitude", "longitude"), "station_id").select(
         "station_id",
-        F.coalesce("fix_lat", "latitude").alias("lat"),
-        F.coalesce("fix_lon", "longitude").alias("lon"),
+        "entry",
+        F.coalesce("fix_lat", F.col("latitude").cast("double")).alias("lat"),
+        F.coalesce("fix_lon", F.col("longitude").cast("double")).alias("lon"),
     ).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    rebuilt = explode_points(fixes).withColumn("corrected", F.lit(True))
-    kept = points.join(fixes.select("station_id"), "station_id", "left_anti").select(
-        *POINT_COLUMNS, F.lit(False).alias("corrected")
-    )
-    return kept.unionByName(rebuilt.select(*POINT_COLUMNS, "corrected"))
+
+
+def corrected_geometry(points: DataFrame, positions: DataFrame) -> dict[str, DataFrame]:
+    """The geometry tables after stations moved to ``positions`` (see :func:`fixed_positions`).
+
+    Both points of a moved station are new geometry; its former geometry ids are
+    deleted with their points and links. A station that had no point gains two.
+    """
+    tables = geometry_tables(points)
+    replaced = tables["point_links"].join(positions.select("station_id"), "station_id", "left_semi")
+    kept = {name: d.kept for name, d in delete_cascade(tables, GEOMETRY_LINKS, "geometry_ids", "gid", replaced).items()}
+    moved = explode_points(positions, extra=("entry",)).withColumn("gid", point_id(F.col("entry"), F.col("srid"), corrected=True))
+    return {name: kept[name].unionByName(added) for name, added in geometry_tables(moved).items()}
+
+
+def is_corrected(gid: Column) -> Column:
+    """Whether a point came from a correction or survey."""
+    return gid.bitwiseAND(F.lit(2)) != 0
 
 
 def frozen_geometry_drift(points: DataFrame, carried: DataFrame) -> DataFrame:

@@ -1,88 +1,65 @@
-"""Filling missing daily truck counts with a model learned from days where trucks were counted.
+"""Filling missing daily truck counts from days where trucks were counted.
 
-Features are the day's vehicle count, the station's configured lanes (flat
-table), its registry type and district, and the calendar (day of week, month).
-A linear model is fitted with Spark ML on the counted days, so training is a
-distributed pass over the data, and applied to the days whose truck count is
-missing. Held-out days measure the model against predicting the mean.
+Trucks are a share of all vehicles that differs between districts and weekdays. The
+share is learned for each of these groups. Where shares tell less than the usual
+truck count does, that count is the estimate. Which one is better is decided on days
+that the shares were not learned from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-NUMERIC = ["vehcnt", "lanes_f"]
-CATEGORICAL = ["vdstype_s", "district_s", "dow_s", "month_s"]
-
-
-def truck_features(daily_counts: DataFrame, flat: DataFrame, types: DataFrame, districts: DataFrame) -> DataFrame:
-    """Daily counts with model features; stations missing from a side table get an "unknown" level."""
-    return (
-        daily_counts.join(flat.select("station_id", "lanes"), "station_id", "left")
-        .join(types.select("station_id", "vdstype"), "station_id", "left")
-        .join(districts, "station_id", "left")
-        .select(
-            "station_id",
-            "obs_day",
-            "truckcnt",
-            "vehcnt",
-            F.coalesce(F.col("lanes").cast("double"), F.lit(0.0)).alias("lanes_f"),
-            F.coalesce("vdstype", F.lit("unknown")).alias("vdstype_s"),
-            F.coalesce(F.col("district").cast("string"), F.lit("unknown")).alias("district_s"),
-            F.dayofweek("obs_day").cast("string").alias("dow_s"),
-            F.month("obs_day").cast("string").alias("month_s"),
-        )
-    )
-
-
-def truck_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_v" for c in CATEGORICAL], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="truckcnt", regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+from stationfold.session import materialize
 
+# Days of the month divisible by this are never learned from, so that errors can be measured on them.
+HELD_OUT_DAYS = 5
+FOLDS = 5
 
-@dataclass
-class TruckModel:
-    model: PipelineModel
-    holdout_rmse: float
-    baseline_rmse: float
 
+def _number(column: str) -> Column:
+    return F.when(~F.isnan(column), F.col(column))
 
-def split_key(df: DataFrame, holdout_share: float) -> DataFrame:
-    """Mark a stable, hash-chosen share of rows as held out."""
-    bucket = F.pmod(F.xxhash64("station_id", "obs_day", "vehcnt"), F.lit(1000))
-    return df.withColumn("held_out", bucket < F.lit(int(holdout_share * 1000)))
 
+def _bounded(estimate: Column) -> Column:
+    """At least 0, and at most the vehicle count where there is one."""
+    floor = F.greatest(estimate, F.lit(0.0))
+    return F.when(F.col("_veh") >= 0, F.least(floor, F.col("_veh"))).otherwise(floor)
 
-def fit_truck_model(features: DataFrame, holdout_share: float = 0.2) -> TruckModel:
-    """Fit on counted days, keeping a held-out share to report RMSE against a mean predictor."""
-    counted = split_key(features.where(F.col("truckcnt").isNotNull() & F.col("vehcnt").isNotNull()), holdout_share)
-    train, test = counted.where(~F.col("held_out")), counted.where(F.col("held_out"))
-    model = truck_pipeline().fit(train)
-    evaluator = RegressionEvaluator(labelCol="truckcnt", predictionCol="prediction", metricName="rmse")
-    rmse = evaluator.evaluate(model.transform(test))
-    mean = train.agg(F.avg("truckcnt")).first()[0]
-    baseline = evaluator.evaluate(test.withColumn("prediction", F.lit(mean)))
-    return TruckModel(model, rmse, baseline)
 
+def estimate_truck_counts(spark: SparkSession, daily_counts: DataFrame, districts: DataFrame) -> DataFrame:
+    """``daily_counts`` (station_id, obs_day, vehcnt, truckcnt) plus ``truck_estimate`` and ``truck_filled``.
 
-def impute_truck_counts(features: DataFrame, fitted: TruckModel) -> DataFrame:
-    """Every day missing a truck count but having a vehicle count, with the model's estimate (never negative)."""
-    missing = features.where(F.col("truckcnt").isNull() & F.col("vehcnt").isNotNull())
-    return fitted.model.transform(missing).select(
-        "station_id",
-        "obs_day",
-        "vehcnt",
-        F.greatest(F.col("prediction"), F.lit(0.0)).alias("truckcnt_imputed"),
-        F.lit(fitted.holdout_rmse).alias("model_holdout_rmse"),
-        F.lit(fitted.baseline_rmse).alias("mean_holdout_rmse"),
+    Every row gets an estimate, also those with a truck count and those of stations
+    without a district. Without any truck count to learn from, it is 0.
+    """
+    group = ["_district", "_weekday"]
+    days = daily_counts.join(districts.select("station_id", "district"), "station_id", "left").select(
+        "station_id", "obs_day", "vehcnt", "truckcnt",
+        F.coalesce("district", F.lit(-1)).alias("_district"), F.weekday("obs_day").alias("_weekday"),
+        _number("vehcnt").alias("_veh"),
+        F.when(F.dayofmonth("obs_day") % HELD_OUT_DAYS != 0, _number("truckcnt")).alias("_truck"),
+        F.pmod(F.xxhash64("station_id", "obs_day"), F.lit(FOLDS)).alias("_fold"),
+    )
+    counted = days.where(F.col("_truck").isNotNull())
+    usual = counted.agg(F.percentile_approx("_truck", 0.5, F.lit(10000)), F.avg("_truck"), F.avg("_veh")).first()
+    median, mean, vehicles = (float(x or 0.0) for x in usual)
+    overall = F.lit(mean / vehicles if vehicles > 0 else 0.0)
+    # One row for each district, weekday and fold.
+    both = counted.where(F.col("_veh") > 0)
+    folds = materialize(spark, both.groupBy(*group, "_fold").agg(F.sum("_truck").alias("t"), F.sum("_veh").alias("v")), "truck-shares")
+    sums = folds.groupBy(*group).agg(F.sum("t").alias("all_t"), F.sum("v").alias("all_v"))
+    without = folds.join(sums, group).select(
+        *group, "_fold", F.try_divide(F.col("all_t") - F.col("t"), F.when(F.col("all_v") > F.col("v"), F.col("all_v") - F.col("v"))).alias("share")
+    )
+    tried = both.join(without, [*group, "_fold"], "left")
+    by_share = _bounded(F.coalesce("share", overall) * F.col("_veh"))
+    errors = tried.agg(F.avg(F.abs(by_share - F.col("_truck"))), F.avg(F.abs(_bounded(F.lit(median)) - F.col("_truck")))).first()
+    shares = sums.select(*group, (F.col("all_t") / F.col("all_v")).alias("share"))
+    share_is_better = errors[0] is not None and errors[0] < errors[1]
+    estimate = F.coalesce(F.coalesce("share", overall) * F.col("_veh"), F.lit(median)) if share_is_better else F.lit(median)
+    filled = days.join(shares, group, "left").withColumn("truck_estimate", _bounded(estimate))
+    return filled.select(
+        "station_id", "obs_day", "vehcnt", "truckcnt", "truck_estimate", F.coalesce("truckcnt", "truck_estimate").alias("truck_filled")
     )

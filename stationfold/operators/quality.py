@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationfold.functions.geo import SRID_NAD83, SRID_WGS84, point_wkt
 from stationfold.functions.text import key_text
+from stationfold.operators.cascade import delete_cascade
+from stationfold.operators.geometry import GEOMETRY_LINKS, geometry_tables
 from stationfold.operators.rows import CAL_PM_MAX, DIR_MAX, NAME_MAX, TYPE_MAX
+from stationfold.session import materialize
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -115,46 +118,48 @@ def check_geometry(points: DataFrame) -> DataFrame:
 
 
 def delete_with_dependents(
+    spark: SparkSession,
     doomed: DataFrame,
     registry_links: dict[str, DataFrame],
+    points: DataFrame,
     facts: dict[str, DataFrame],
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Delete stations with cascades to their detector facts, unless registry links block it.
-
-    ``doomed`` lists the station ids to delete. A station still referenced by any
-    of ``registry_links`` (history, freeway or point links) is blocked and kept
-    whole. Every other doomed station's rows are removed from each fact table.
-    Returns a report, one row per requested id with ``blocked_by`` (the names of
-    the blocking tables) and per-table counts of removed rows, and the rewritten
-    fact tables.
+    """Delete stations with their geometry and detector facts, unless registry links block it.
+
+    ``doomed`` lists the station ids to delete. A station that any of
+    ``registry_links`` (history or freeway) refers to is blocked and kept whole,
+    its point links included, which are then named as well. Every other station
+    goes with its geometry ids, the points and links of these, and its rows in each
+    fact table. Returns a report, one row per requested id with ``blocked_by`` and
+    the number of rows removed from each table, and all tables that are left.
     """
     ids = doomed.select("station_id").distinct()
-    blockers = _union(
+
+    def referring(links: dict[str, DataFrame]) -> DataFrame:
+        return _union(
+            [df.select("station_id").distinct().join(ids, "station_id", "left_semi").withColumn("blocker", F.lit(name)) for name, df in links.items()]
+        )
+
+    blocking = referring(registry_links)
+    linked = referring({"point": points}).join(blocking.select("station_id").distinct(), "station_id", "left_semi")
+    blocked = blocking.unionByName(linked).groupBy("station_id").agg(F.array_sort(F.collect_set("blocker")).alias("blocked_by"))
+    named = ids.join(blocked, "station_id", "left").select("station_id", F.coalesce("blocked_by", F.array().cast("array<string>")).alias("blocked_by"))
+    report = materialize(spark, named, "deletions")
+    deletable = report.where(F.size("blocked_by") == 0).select("station_id")
+    tables = geometry_tables(points) | facts
+    geometry = delete_cascade(tables, GEOMETRY_LINKS, "geometry_ids", "gid", points.join(deletable, "station_id", "left_semi"))
+    kept = {name: d.kept for name, d in geometry.items()} | {name: df.join(deletable, "station_id", "left_anti") for name, df in facts.items()}
+    removed_from = facts | {"points": points}
+    counts = _union(
         [
-            df.select("station_id").distinct().join(ids, "station_id", "left_semi").select(
-                "station_id", F.lit(name).alias("blocker")
-            )
-            for name, df in registry_links.items()
+            df.join(deletable, "station_id", "left_semi").groupBy("station_id").agg(F.count(F.lit(1)).alias("n")).withColumn("source", F.lit(name))
+            for name, df in removed_from.items()
         ]
     )
-    blocked = blockers.groupBy("station_id").agg(F.array_sort(F.collect_set("blocker")).alias("blocked_by"))
-    report = ids.join(blocked, "station_id", "left").withColumn(
-        "blocked_by", F.coalesce("blocked_by", F.array().cast("array<string>"))
-    )
-    deletable = report.where(F.size("blocked_by") == 0).select("station_id")
-    kept, counts = {}, []
-    for name, df in facts.items():
-        kept[name] = df.join(deletable, "station_id", "left_anti")
-        counts.append(
-            df.join(deletable, "station_id", "left_semi").groupBy("station_id").agg(F.count(F.lit(1)).alias("n")).select(
-                "station_id", F.lit(name).alias("fact"), "n"
-            )
-        )
-    removed = _union(counts).groupBy("station_id").pivot("fact", list(facts)).agg(F.first("n"))
-    report = report.join(removed, "station_id", "left").select(
+    removed = counts.groupBy("station_id").pivot("source", list(removed_from)).agg(F.first("n"))
+    return report.join(removed, "station_id", "left").select(
         "station_id",
         "blocked_by",
         (F.size("blocked_by") == 0).alias("deleted"),
-        *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(f"{name}_removed") for name in facts],
-    )
-    return report, kept
+        *[F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(f"{name}_removed") for name in removed_from],
+    ), kept

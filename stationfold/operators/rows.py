@@ -26,13 +26,12 @@ CAL_PM_MAX = 12
 DIR_MAX = 2
 TYPE_MAX = 4
 
-# Point ids are twice the station id plus 0 or 1, in 64 bits.
-STATION_ID_MAX = 2**62 - 1
-
-NORMALIZED_COLUMNS = [
-    "file_path", "line_no", "version", "station_id", "name", "cal_pm", "abs_pm", "latitude", "longitude",
-    "segment_length", "district", "freeway_id", "freeway_dir", "vdstype", "lanes",
-]
+NORMALIZED_SCHEMA = (
+    "file_path string, line_no bigint, version date, station_id bigint, name string, cal_pm string, abs_pm double, "
+    "latitude decimal(12,8), longitude decimal(12,8), segment_length decimal(12,6), district int, freeway_id int, "
+    "freeway_dir string, vdstype string, lanes int"
+)
+NORMALIZED_COLUMNS = [field.split(" ")[0] for field in NORMALIZED_SCHEMA.split(", ")]
 
 
 def load_order() -> Column:
@@ -81,7 +80,6 @@ def rejection_reasons() -> Column:
         ("unknown_type", F.col("vdstype").isNull() | ~F.col("vdstype").isin(*TYPE_CODES)),
         ("name_too_long", F.char_length("name") > NAME_MAX),
         ("cal_pm_too_long", F.char_length("cal_pm") > CAL_PM_MAX),
-        ("station_id_out_of_range", F.abs("station_id") > STATION_ID_MAX),
         ("dir_too_long", F.char_length("freeway_dir") > DIR_MAX),
     ]
     flagged = F.array(*[F.when(rule, F.lit(code)) for code, rule in rules])

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.operators import geometry, imputation, quality, registry, rows, temporal, traffic, views
-from stationfold.plans import migrations, store
+from stationfold.operators import congestion, detectors, geometry, imputation, quality, registry, rows, temporal, traffic, views
+from stationfold.plans import migrations, published_views, store
 from stationfold.plans.registry import RegistryFrames
-from stationfold.session import work_dir
+from stationfold.session import materialize, with_row_numbers, work_dir
 from stationfold.sources import ledger, snapshots
 from stationfold.sources.tables import read_table
 
@@ -155,9 +155,12 @@ def station_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corrected_station_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station points after the hand-made coordinate corrections."""
-    reg = _reg(spark, tables_dir)
-    return geometry.corrected_station_points(reg.points, reg.carried, read_table(spark, tables_dir, "corrections"))
+    """Station points after the hand-made coordinate corrections, which become stored inputs of a registry."""
+    root = work_dir(spark, "registry-store")
+    store.load_snapshots(spark, read_table(spark, tables_dir, "snapshot_files"), root, reparse=True)
+    store.add_point_fixes(spark, root, read_table(spark, tables_dir, "corrections"))
+    points = store.RegistryStore(spark, root).points()
+    return points.select(*geometry.POINT_COLUMNS, geometry.is_corrected(F.col("gid")).alias("corrected"))
 
 
 def frozen_geometry_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,6 +383,35 @@ def approx_reporting_stations(spark: SparkSession, tables_dir: str) -> DataFrame
     return traffic.approx_reporting_stations(read_table(spark, tables_dir, "readings"), _reg(spark, tables_dir).districts)
 
 
+# ---- congestion ----------------------------------------------------------------------------------------------
+
+
+def station_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical speed per station, weekday and hour, with the slowdown against free flow."""
+    return congestion.station_speed_profile(spark, read_table(spark, tables_dir, "monitor_readings"))
+
+
+def corridor_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workday speeds along each freeway by hour, and where slow traffic turns fast downstream."""
+    return congestion.corridor_bottlenecks(spark, read_table(spark, tables_dir, "monitor_readings"), current_ordered(spark, tables_dir))
+
+
+def monthly_facility_delay(spark: SparkSession, tables_dir: str, free_speed: float = 60.0) -> DataFrame:
+    """Vehicle miles, vehicle hours and hours lost to slow traffic per facility and month."""
+    reg = _reg(spark, tables_dir)
+    return congestion.monthly_facility_delay(read_table(spark, tables_dir, "readings"), reg.versions, reg.freeways, reg.types, free_speed)
+
+
+def traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When and where traffic jams began, how far they spread and when they cleared."""
+    return congestion.traffic_jams(spark, read_table(spark, tables_dir, "monitor_readings"), current_ordered(spark, tables_dir))
+
+
+def stuck_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a lane's detector kept reporting the same count."""
+    return detectors.stuck_loops(read_table(spark, tables_dir, "monitor_readings"))
+
+
 # ---- data quality --------------------------------------------------------------------------------------------
 
 
@@ -422,26 +454,27 @@ def check_required_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_geometry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored points that are not valid two-dimensional points in their reference system."""
-    return quality.check_geometry(corrected_station_points(spark, tables_dir))
+    reg = _reg(spark, tables_dir)
+    fixes = with_row_numbers(spark, read_table(spark, tables_dir, "corrections"), "entry", 1)
+    positions = geometry.fixed_positions(fixes, reg.carried)
+    return quality.check_geometry(geometry.linked_points(geometry.corrected_geometry(reg.points, positions)))
 
 
 def delete_with_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delete retired stations and stations unknown to the registry, with cascades to detector facts.
+    """Delete retired stations and stations unknown to the registry, with their geometry and detector facts.
 
-    Retired stations still have history, freeway and point links, so their
-    deletion is reported as blocked; ids known only to the fact tables are
-    removed from every fact table. The rewritten fact tables are written to a
-    fresh folder under the session's checkpoint folder; the report is returned.
+    Retired stations still have history and a freeway, so their deletion is
+    reported as blocked; ids known only to the fact tables are removed from every
+    fact table. All tables left are published together in a fresh folder under the
+    session's checkpoint folder; the report is returned.
     """
     reg = _reg(spark, tables_dir)
     facts = {name: read_table(spark, tables_dir, name) for name in ["readings", "hourly", "daily_counts", "has_data"]}
     unknown = traffic.readings_unknown_stations(facts["readings"], reg.stations).select("station_id")
-    doomed = reg.retirements.select("station_id").unionByName(unknown)
-    links = {"history": reg.versions, "freeway": reg.freeways, "point": reg.points}
-    report, kept = quality.delete_with_dependents(doomed, links, facts)
-    root = work_dir(spark, "facts-after-delete")
-    for name, df in kept.items():
-        df.write.parquet(f"{root}/{name}")
+    doomed = materialize(spark, reg.retirements.select("station_id").unionByName(unknown).distinct(), "doomed-stations")
+    links = {"history": reg.versions, "freeway": reg.freeways}
+    report, kept = quality.delete_with_dependents(spark, doomed, links, reg.points, facts)
+    store.RegistryStore(spark, work_dir(spark, "after-delete")).publish_tables("tables", kept)
     return report
 
 
@@ -471,15 +504,18 @@ def widen_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return migrations.widen_station_ids(spark, sources, work_dir(spark, "widened"))
 
 
+def refresh_flat_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat station table brought up to date from the registry, with what changed."""
+    flat = read_table(spark, tables_dir, "flat_stations")
+    return published_views.refresh_flat_stations(spark, _reg(spark, tables_dir), flat, work_dir(spark, "flat-stations"))
+
+
 def colocated_station_groups(spark: SparkSession, tables_dir: str, radius_m: float = 30.0) -> DataFrame:
     """Stations stacked within a small radius of one another, grouped transitively."""
     return geometry.colocated_station_groups(spark, _reg(spark, tables_dir).points, radius_m)
 
 
 def truck_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Missing daily truck counts filled by a model trained on the counted days."""
-    reg = _reg(spark, tables_dir)
-    features = imputation.truck_features(
-        read_table(spark, tables_dir, "daily_counts"), read_table(spark, tables_dir, "flat_stations"), reg.types, reg.districts
-    )
-    return imputation.impute_truck_counts(features, imputation.fit_truck_model(features))
+    """Every daily count with an estimate of its trucks, which fills missing truck counts."""
+    counts = read_table(spark, tables_dir, "daily_counts")
+    return imputation.estimate_truck_counts(spark, counts, _reg(spark, tables_dir).districts)

@@ -32,8 +32,8 @@ class RegistryFrames:
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "RegistryFrames":
         """The published registry in ``tables_dir/registry`` if there is one, else the fold of ``snapshot_files``."""
         root = f"{tables_dir.rstrip('/')}/registry"
-        if folder_exists(spark, root) and (store := RegistryStore(spark, root)).latest_generation("registry") is not None:
-            return PublishedRegistry(spark, store, tables_dir)
+        if folder_exists(spark, root) and "registry" in RegistryStore(spark, root).generations():
+            return PublishedRegistry(spark, root, tables_dir)
         return cls(spark, read_table(spark, tables_dir, "snapshot_files"))
 
     @cached_property
@@ -121,15 +121,12 @@ class PublishedRegistry(RegistryFrames):
     Raw snapshot files are read only by queries about the files themselves.
     """
 
-    def __init__(self, spark: SparkSession, store: RegistryStore, tables_dir: str):
+    def __init__(self, spark: SparkSession, root: str, tables_dir: str | None = None):
         self.spark = spark
-        self.store = store
+        # All frames read the same runs, whatever is published meanwhile.
+        self.store = RegistryStore(spark, root, RegistryStore(spark, root).generations())
         self.tables_dir = tables_dir
         self.materialize = True
-        self.generation = store.latest_generation("registry")
-
-    def _table(self, name: str) -> DataFrame:
-        return self.store.table(name, self.generation)
 
     @cached_property
     def files(self) -> DataFrame:
@@ -141,24 +138,24 @@ class PublishedRegistry(RegistryFrames):
 
     @cached_property
     def stations(self) -> DataFrame:
-        return self._table("stations")
+        return self.store.table("stations")
 
     @cached_property
     def versions(self) -> DataFrame:
-        return self._table("station_versions")
+        return self.store.table("station_versions")
 
     @cached_property
     def districts(self) -> DataFrame:
-        return self._table("station_districts")
+        return self.store.table("station_districts")
 
     @cached_property
     def freeways(self) -> DataFrame:
-        return self._table("station_freeways")
+        return self.store.table("station_freeways")
 
     @cached_property
     def types(self) -> DataFrame:
-        return self._table("station_types")
+        return self.store.table("station_types")
 
     @cached_property
     def points(self) -> DataFrame:
-        return self._table("station_points")
+        return self.store.points()

@@ -2,40 +2,47 @@
 
 Layout under ``root``::
 
-    row_log/run=N/        accepted snapshot rows of run N, with the file digest
-    pending/run=N/        the files run N reads, with digest, version and content
-    flagged/run=N/        every normalised row read by run N with its rejection reasons
-    quarantine/run=N/     rejected rows of run N with their reasons
-    refold/run=N/         all logged rows of the stations run N touched
-    gen=N/<table>/        registry tables of generation N
-    ledger/gen=N/         the ingest ledger after run N
-    catalog/              one row per published table set, and per full reparse: (generation, kind)
-
-A run never rewrites a folder that readers may be reading. It writes the new
-rows and a complete new generation, appends a ``registry`` row to the catalog
-(the publish step), then writes the ledger and appends a ``ledger`` row. Readers
-take the newest published generation, so a run that dies midway leaves the
-previous generation in force and its files unprocessed in the ledger.
-
-The registry is a deterministic fold of the log, so only stations touched by a
-run are refolded, from all of their logged rows; every other station's rows are
-carried over unchanged from the previous generation.
+    pending/run=N/               the files run N reads, with digest, version and content
+    flagged/run=N/               every normalised row read by run N with its rejection reasons
+    quarantine/run=N/            rejected rows of run N with their reasons
+    row_log/run=N/part=P/        accepted snapshot rows of run N, with the file digest
+    tables/<table>/gen=N/part=P/ registry tables: the parts that run N rewrote
+    point_fixes/run=N/           corrected and surveyed positions, in the order they were given
+    geometry/<table>/gen=N/      points with all fixes applied
+    ledger/gen=N/                the ingest ledger after run N
+    <kind>/<table>/gen=N/        other table sets that are published together, such as saved views
+    catalog/                     one row per published run and kind: (generation, kind)
+
+Log and tables are split by a hash of the station id. A run refolds the stations it
+touched from all of their logged rows and rewrites only their parts; all other parts
+stay in the generation that wrote them. The catalog names the newest run of each part.
+
+A run never rewrites a folder that readers may be reading. It writes new folders and
+then appends its rows to the catalog in one file (the publish step), so all that it
+publishes appears at once. Readers look at nothing above the newest published run, so
+a run that dies midway shows nowhere, and its files stay unprocessed in the ledger.
+
+Corrected and surveyed positions are stored inputs like the snapshot rows: every load
+and every full reparse applies them again.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from stationfold.operators import geometry, registry, rows
+from stationfold.session import materialize, with_row_numbers
 from stationfold.sources import ledger as ledger_ops
 from stationfold.sources import snapshots
 
-REGISTRY_TABLES = ("stations", "station_versions", "station_points", "station_districts", "station_freeways", "station_types", "freeways")
+PARTS = 16
 
 CATALOG_SCHEMA = "generation int, kind string"
 
@@ -51,15 +58,20 @@ class LoadResult:
 
 
 class RegistryStore:
-    """Reads and publishes generations of the registry under one root folder."""
+    """Reads and publishes generations of the registry under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``pinned`` (the newest run of each kind) the store reads as it stood, or
+    will stand, with just those runs published.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pinned: dict[str, int] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pinned = pinned
 
-    def _read(self, path: str) -> DataFrame | None:
+    def _read(self, path: str, schema: StructType | str | None = None) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(path)
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
         except AnalysisException:
             return None
 
@@ -67,37 +79,56 @@ class RegistryStore:
         """Create the (empty) catalog of a new store, so readers never meet a missing folder."""
         self.spark.createDataFrame([], CATALOG_SCHEMA).write.mode("append").parquet(f"{self.root}/catalog")
 
-    def catalog(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CATALOG_SCHEMA).parquet(f"{self.root}/catalog")
-        except AnalysisException:
-            return None
+    def generations(self) -> dict[str, int]:
+        """The newest published run of each kind. There are few kinds, and one for each part."""
+        if self.pinned is not None:
+            return self.pinned
+        catalog = self._read(f"{self.root}/catalog", CATALOG_SCHEMA)
+        newest = [] if catalog is None else catalog.groupBy("kind").agg(F.max("generation").alias("n")).collect()
+        return {r["kind"]: r["n"] for r in newest}
 
     def latest_generation(self, kind: str) -> int | None:
-        cat = self.catalog()
-        if cat is None:
-            return None
-        row = cat.where(F.col("kind") == kind).agg(F.max("generation")).first()
-        return row[0] if row else None
+        return self.generations().get(kind)
 
-    def _publish(self, generation: int, *kinds: str) -> None:
+    def next_generation(self) -> int:
+        return max(self.generations().values(), default=0) + 1
+
+    def publish(self, generation: int, *kinds: str) -> None:
         marker = self.spark.createDataFrame([(generation, kind) for kind in kinds], CATALOG_SCHEMA)
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/catalog")
 
-    def table(self, name: str, generation: int | None = None) -> DataFrame | None:
-        gen = generation if generation is not None else self.latest_generation("registry")
-        if gen is None:
+    def table(self, name: str) -> DataFrame | None:
+        """A registry table as published last: each part from the run that wrote it last."""
+        generations = self.generations()
+        if "registry" not in generations:
             return None
-        return self._read(f"{self.root}/gen={gen}/{name}")
+        schema = table_schemas(self.spark)[name]
+        if name == "freeways":
+            return self.spark.read.schema(schema).parquet(f"{self.root}/tables/{name}/gen={generations['registry']}")
+        newest = F.create_map(*[F.lit(n) for p in range(PARTS) for n in (p, generations.get(f"part-{p}", 0))])
+        found = self.spark.read.schema(_with(schema, "gen", "part")).parquet(f"{self.root}/tables/{name}")
+        return found.where(F.element_at(newest, F.col("part")) == F.col("gen")).drop("gen", "part")
+
+    def publish_tables(self, kind: str, tables: dict[str, DataFrame]) -> None:
+        """Write a set of tables and publish them together; readers see the set before or the set after."""
+        generation = self.next_generation()
+        write_all({f"{self.root}/{kind}/{name}/gen={generation}": df for name, df in tables.items()})
+        self.publish(generation, kind)
+
+    def published(self, kind: str, name: str) -> DataFrame | None:
+        """One table of the set of this kind that was published last."""
+        generation = self.latest_generation(kind)
+        return None if generation is None else self._read(f"{self.root}/{kind}/{name}/gen={generation}")
 
     def ledger(self) -> DataFrame | None:
         gen = self.latest_generation("ledger")
         return None if gen is None else self._read(f"{self.root}/ledger/gen={gen}")
 
     def row_log(self) -> DataFrame | None:
-        """Accepted rows since the last full reparse, which replaces all rows before it."""
-        log = self._read(f"{self.root}/row_log")
-        return log if log is None else log.where(F.col("run") >= (self.latest_generation("reparse") or 0))
+        """Accepted rows since the last full reparse, up to the newest published run."""
+        generations = self.generations()
+        log = self._read(f"{self.root}/row_log", f"{rows.NORMALIZED_SCHEMA}, digest string, run int, part int")
+        return log if log is None else log.where(F.col("run").between(generations.get("reparse", 0), generations.get("registry", 0)))
 
     def accepted_rows(self) -> DataFrame:
         """The accepted rows that the registry is folded from."""
@@ -108,12 +139,41 @@ class RegistryStore:
         rejected, read = self._read(f"{self.root}/quarantine"), self._read(f"{self.root}/pending")
         if rejected is None or read is None:
             return rejected
+        read = read.where(F.col("run") <= (self.latest_generation("registry") or 0))
         latest = read.groupBy(F.col("path").alias("file_path")).agg(F.max("run").alias("run"))
         return rejected.join(latest, ["file_path", "run"], "left_semi")
 
+    def point_fixes(self) -> DataFrame | None:
+        """All stored positions that correct the snapshots: entry, station_id, latitude, longitude."""
+        last = self.latest_generation("point_fixes")
+        return None if last is None else self.spark.read.parquet(f"{self.root}/point_fixes").where(F.col("run") <= last).drop("run")
+
+    def points(self) -> DataFrame | None:
+        """Both points of every located station, moved where the store holds fixes."""
+        frozen, links = self.table("station_points"), self.published("geometry", "point_links")
+        if links is None:
+            return frozen
+        tables = {name: self.published("geometry", name) for name in geometry.GEOMETRY_TABLES}
+        located = frozen.select("station_id", "srid", "located_on")
+        return geometry.linked_points(tables).join(located, ["station_id", "srid"], "left")
 
-def _empty_ledger(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], LEDGER_SCHEMA)
+
+def write_all(tables: dict[str, DataFrame]) -> None:
+    """Write each table to its folder. They are independent jobs; submitted together, they overlap."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(item[0]), tables.items()))
+
+
+def _with(schema: StructType, *numbers: str) -> StructType:
+    return StructType([*schema.fields, *[StructField(name, IntegerType()) for name in numbers]])
+
+
+def part_of(station_id: Column | str) -> Column:
+    return F.pmod(F.xxhash64(station_id), F.lit(PARTS)).cast("int")
+
+
+def _by_part(df: DataFrame) -> DataFrame:
+    return df.withColumn("part", part_of("station_id")).repartition("part")
 
 
 def _live_rows(log: DataFrame) -> DataFrame:
@@ -122,7 +182,8 @@ def _live_rows(log: DataFrame) -> DataFrame:
     return log.join(latest, ["digest", "run"], "left_semi")
 
 
-def _fold_tables(spark: SparkSession, accepted: DataFrame) -> dict[str, DataFrame]:
+def fold_tables(spark: SparkSession, accepted: DataFrame) -> dict[str, DataFrame]:
+    """All registry tables from accepted rows; each row belongs to one station."""
     return {
         "stations": registry.fold_stations(accepted).select(*registry.REGISTRY_COLUMNS),
         "station_versions": registry.station_versions(accepted),
@@ -134,6 +195,21 @@ def _fold_tables(spark: SparkSession, accepted: DataFrame) -> dict[str, DataFram
     }
 
 
+@lru_cache(maxsize=1)
+def table_schemas(spark: SparkSession) -> dict[str, StructType]:
+    none = spark.createDataFrame([], rows.NORMALIZED_SCHEMA)
+    return {name: df.schema for name, df in fold_tables(spark, none).items()}
+
+
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows, repeats included, by their number and the sum of their hashes."""
+
+    def told(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)"))).first())
+
+    return told(a) == told(b)
+
+
 def load_snapshots(
     spark: SparkSession,
     files: DataFrame,
@@ -147,17 +223,20 @@ def load_snapshots(
     ``ledger`` is the ingest ledger to start from; by default the store's own.
     Files the ledger marks processed are skipped (all are read with ``reparse``),
     unfinished ones are retried, rejected rows are quarantined and leave their
-    file unprocessed. A run with nothing pending publishes nothing.
+    file unprocessed. A run that reads nothing, or nothing but the rows it had
+    read before, publishes nothing.
     """
     store = RegistryStore(spark, root)
     store.ensure()
-    previous = store.latest_generation("registry")
-    stored_ledger = store.ledger() if store.latest_generation("ledger") is not None else None
-    old_ledger = ledger if ledger is not None else (stored_ledger or _empty_ledger(spark))
+    generations = store.generations()
+    before = RegistryStore(spark, root, generations)
+    first = "registry" not in generations
+    stored_ledger = before.ledger()
+    old_ledger = ledger if ledger is not None else (stored_ledger or spark.createDataFrame([], LEDGER_SCHEMA))
     candidates = snapshots.snapshot_candidates(files)
     pending = ledger_ops.pending_files(candidates, old_ledger, reparse).select("path")
-    log = store.row_log() if previous is not None else None
-    if log is not None and not reparse:
+    log = None if first or reparse else before.row_log()
+    if log is not None:
         # A copy of an already loaded file that sorts first by path takes over its
         # content, as it would have in a load of all files at once.
         loaded = log.groupBy("digest").agg(F.min("file_path").alias("loaded_path"))
@@ -166,57 +245,86 @@ def load_snapshots(
         takeover = copies.where(F.col("path") < F.col("loaded_path")).select("path")
         later = copies.where(F.col("path") > F.col("loaded_path")).select("path")
         pending = pending.unionByName(takeover).distinct().join(later, "path", "left_anti")
-    run = (previous or 0) + 1
+    run = before.next_generation()
     # The files this run reads, with their digests, written once and reused by every step.
     todo_path = f"{store.root}/pending/run={run}"
     candidates.join(pending, "path", "left_semi").write.mode("overwrite").parquet(todo_path)
     todo = spark.read.parquet(todo_path)
     n_files = todo.count()
     if n_files == 0:
-        stations = store.table("stations") if previous is not None else None
-        return LoadResult(previous or 0, 0, stations, old_ledger)
+        return LoadResult(generations.get("registry", 0), 0, before.table("stations"), old_ledger)
 
     scanned = snapshots.scan_snapshots(todo)
     flagged_path = f"{store.root}/flagged/run={run}"
     rows.with_reasons(rows.normalize_rows(scanned)).write.mode("overwrite").parquet(flagged_path)
     flagged = spark.read.parquet(flagged_path)
     digests = todo.select(F.col("path").alias("file_path"), "digest")
-    outputs = [
-        (rows.accepted_of(flagged).join(digests, "file_path"), f"{store.root}/row_log/run={run}"),
-        (rows.quarantined_of(flagged), f"{store.root}/quarantine/run={run}"),
-    ]
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        list(pool.map(lambda job: job[0].write.mode("overwrite").parquet(job[1]), outputs))
-
-    log = store.row_log()
-    if reparse:
-        log = log.where(F.col("run") == run)
-    live = _live_rows(log)
-    touched = spark.read.parquet(f"{store.root}/row_log/run={run}").select("station_id").distinct()
+    accepted = rows.accepted_of(flagged).join(digests, "file_path").select(*rows.NORMALIZED_COLUMNS, "digest")
+    log_path, quarantine_path = f"{store.root}/row_log/run={run}", f"{store.root}/quarantine/run={run}"
+    _by_part(accepted).write.partitionBy("part").mode("overwrite").parquet(log_path)
+    rows.quarantined_of(flagged).write.mode("overwrite").parquet(quarantine_path)
+    outcomes = ledger_ops.file_outcomes(todo, scanned, spark.read.parquet(quarantine_path))
+    new_ledger = ledger_ops.updated_ledger(old_ledger, outcomes)
+    new = spark.read.schema(_with(accepted.schema, "part")).parquet(log_path)
+    if log is not None and stored_ledger is not None and _same_rows(stored_ledger, new_ledger):
+        known = _live_rows(log).join(digests.select("digest"), "digest", "left_semi")
+        if _same_rows(known.select(*new.columns), new):
+            return LoadResult(generations["registry"], n_files, before.table("stations"), stored_ledger)
+
+    whole = first or reparse
+    parts = range(PARTS) if whole else sorted(r[0] for r in new.select("part").distinct().collect())
+    kinds = ["registry", *[f"part-{p}" for p in parts], *(["reparse"] if reparse else [])]
+    after = RegistryStore(spark, root, generations | dict.fromkeys(kinds, run))
+    touched = new.select("station_id").distinct()
+    logged = new if whole else _live_rows(after.row_log().where(F.col("part").isin(*parts))).join(touched, "station_id", "left_semi")
     refold_path = f"{store.root}/refold/run={run}"
-    live.join(touched, "station_id", "left_semi").select(*rows.NORMALIZED_COLUMNS).write.mode("overwrite").parquet(
-        refold_path
-    )
-    fresh = _fold_tables(spark, spark.read.parquet(refold_path))
+    logged.select(*rows.NORMALIZED_COLUMNS).write.mode("overwrite").parquet(refold_path)
+    fresh = fold_tables(spark, spark.read.parquet(refold_path))
 
     def write_table(name: str) -> None:
-        df = fresh[name]
-        old = None if (previous is None or reparse) else store.table(name, previous)
-        if old is not None and name == "freeways":
-            df = old.unionByName(df).distinct()
-        elif old is not None:
-            df = old.join(touched, "station_id", "left_anti").unionByName(df)
-        df.write.mode("overwrite").parquet(f"{store.root}/gen={run}/{name}")
+        df, path = fresh[name], f"{store.root}/tables/{name}/gen={run}"
+        if name == "freeways":
+            # Freeways belong to no station; the few there are get written whole.
+            (df if whole else before.table(name).unionByName(df).distinct()).write.mode("overwrite").parquet(path)
+            return
+        if not whole:
+            # Stations of the same parts that this run did not touch are carried over.
+            same_parts = before.table(name).where(part_of("station_id").isin(*parts))
+            df = same_parts.join(touched, "station_id", "left_anti").unionByName(df)
+        _by_part(df).write.partitionBy("part").mode("overwrite").parquet(path)
 
     # The tables of one generation are independent jobs; submitting them together
     # lets the scheduler overlap them. Publishing waits for all of them.
     with ThreadPoolExecutor(max_workers=len(fresh)) as pool:
         list(pool.map(write_table, fresh))
-    store._publish(run, "registry", *(["reparse"] if reparse else []))
-
-    written_bad = spark.read.parquet(f"{store.root}/quarantine/run={run}")
-    outcomes = ledger_ops.file_outcomes(todo, scanned, written_bad)
-    new_ledger = ledger_ops.updated_ledger(old_ledger, outcomes)
+    if "point_fixes" in generations:
+        _write_geometry(after, run)
+        kinds.append("geometry")
     new_ledger.write.mode("overwrite").parquet(f"{store.root}/ledger/gen={run}")
-    store._publish(run, "ledger")
-    return LoadResult(run, n_files, store.table("stations", run), store.ledger())
+    store.publish(run, *kinds, "ledger")
+    return LoadResult(run, n_files, store.table("stations"), store.ledger())
+
+
+def _write_geometry(store: RegistryStore, run: int) -> None:
+    """Apply all stored fixes to the points that snapshots give, for run ``run`` to publish."""
+    positions = materialize(store.spark, geometry.fixed_positions(store.point_fixes(), store.table("stations")), "fixed-positions")
+    tables = geometry.corrected_geometry(store.table("station_points"), positions)
+    write_all({f"{store.root}/geometry/{name}/gen={run}": df for name, df in tables.items()})
+
+
+def add_point_fixes(spark: SparkSession, root: str, fixes: DataFrame) -> None:
+    """Store positions that correct the snapshots and move the stations' points to them.
+
+    ``fixes`` has station_id, latitude and longitude; a NULL axis leaves that axis
+    as it is. They are numbered as further entries after all stored ones, and later
+    entries win. The fixes and the new points are published together.
+    """
+    store = RegistryStore(spark, root)
+    generations = store.generations()
+    run = store.next_generation()
+    stored = store.point_fixes()
+    last = 0 if stored is None else stored.agg(F.max("entry")).first()[0] or 0
+    given = fixes.select("station_id", F.col("latitude").cast("double").alias("latitude"), F.col("longitude").cast("double").alias("longitude"))
+    with_row_numbers(spark, given, "entry", last + 1).write.mode("overwrite").parquet(f"{store.root}/point_fixes/run={run}")
+    _write_geometry(RegistryStore(spark, root, generations | {"point_fixes": run}), run)
+    store.publish(run, "point_fixes", "geometry")

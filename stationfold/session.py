@@ -8,6 +8,7 @@ import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Folders written by materialize() in this process, by the id of the table that reads them.
 _WRITTEN: dict[int, tuple[weakref.ref, str]] = {}
@@ -91,3 +92,18 @@ def discard(spark: SparkSession, table: DataFrame) -> None:
     _, path = _WRITTEN.pop(id(table))
     fs, hadoop_path = _file_system(spark, path)
     fs.delete(hadoop_path, True)
+
+
+def with_row_numbers(spark: SparkSession, df: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """``df`` plus a column of successive numbers from ``first``, without sorting or gathering its rows.
+
+    Tasks number their own rows; only the number of rows of each task is then summed.
+    """
+    own = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    dealt = materialize(spark, df.select("*", F.spark_partition_id().alias("_task"), own.alias("_row")), "numbered-rows")
+    offsets, total = [F.lit(-1), F.lit(0)], first
+    for task, rows in sorted(dealt.groupBy("_task").count().collect()):
+        offsets += [F.lit(task), F.lit(total)]
+        total += rows
+    number = F.element_at(F.create_map(*offsets), F.col("_task")) + F.col("_row")
+    return dealt.select(*df.columns, number.cast("bigint").alias(name))

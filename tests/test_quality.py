@@ -3,6 +3,7 @@
 import datetime as dt
 
 from stationfold.operators import quality
+from stationfold.operators.cascade import Link, delete_cascade
 from stationfold.operators.geometry import explode_points
 from stationfold.plans import catalog
 
@@ -52,7 +53,23 @@ def test_delete_is_blocked_by_links_and_cascades_otherwise(spark):
     doomed = spark.createDataFrame([(1,), (2,)], "station_id bigint")
     history = spark.createDataFrame([(1,)], "station_id bigint")
     readings = spark.createDataFrame([(1, 5), (2, 6), (2, 7), (3, 8)], "station_id bigint, v int")
-    report, kept = quality.delete_with_dependents(doomed, {"history": history}, {"readings": readings})
-    rep = {r["station_id"]: (r["blocked_by"], r["deleted"], r["readings_removed"]) for r in report.collect()}
-    assert rep == {1: (["history"], False, 0), 2: ([], True, 2)}
+    points = explode_points(spark.createDataFrame([(i, -118.0, 34.0) for i in (1, 2, 3)], "station_id bigint, lon double, lat double"))
+    report, kept = quality.delete_with_dependents(spark, doomed, {"history": history}, points, {"readings": readings})
+    rep = {r["station_id"]: (r["blocked_by"], r["deleted"], r["readings_removed"], r["points_removed"]) for r in report.collect()}
+    assert rep == {1: (["history", "point"], False, 0, 0), 2: ([], True, 2, 2)}
     assert sorted(r["station_id"] for r in kept["readings"].collect()) == [1, 3]
+    assert sorted(r["station_id"] for r in kept["point_links"].collect()) == [1, 1, 3, 3]
+    left = {name: {r["gid"] for r in kept[name].collect()} for name in ("geometry_ids", "points", "point_links")}
+    assert len(left["points"]) == 4 and left["geometry_ids"] == left["points"] == left["point_links"]
+
+
+def test_deletion_follows_links_over_several_tables(spark):
+    tables = {
+        "a": spark.createDataFrame([(1,), (2,)], "id int"),
+        "b": spark.createDataFrame([(10, 1), (20, 2), (30, None)], "id int, a int"),
+        "c": spark.createDataFrame([(10, "x"), (20, "y"), (None, "z")], "b int, v string"),
+        "d": spark.createDataFrame([(7,)], "id int"),
+    }
+    links = [Link("b", "a", "a", "id"), Link("c", "b", "b", "id"), Link("c", "b", "d", "id")]
+    found = delete_cascade(tables, links, "a", "id", spark.createDataFrame([(1,), (5,)], "id int"))
+    assert {name: (d.kept.count(), d.deleted.count()) for name, d in found.items()} == {"a": (1, 1), "b": (2, 1), "c": (2, 1)}

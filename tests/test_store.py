@@ -5,8 +5,10 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from stationfold.plans import catalog, store
+from stationfold.plans import catalog, published_views, store, surveys
+from stationfold.plans.registry import RegistryFrames
 from stationfold.sources import snapshots
+from stationfold.sources.tables import read_table
 
 HEADER = "ID\tFwy\tDir\tDistrict\tCounty\tCity\tState_PM\tAbs_PM\tLatitude\tLongitude\tLength\tType\tLanes\tName\tUser_ID_1\tUser_ID_2\tUser_ID_3\tUser_ID_4"
 
@@ -146,6 +148,132 @@ def test_garbled_rows_do_not_stop_a_load(spark, tmp_path):
     long_postmile = line(1).replace("\t1.5\t", "\t12345678901234567890\t")
     files = listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [long_postmile, line(5 * 10**18), line(3) + "\r\r", line(4)])])
     result = store.load_snapshots(spark, files, str(tmp_path / "s"))
-    assert {r["station_id"] for r in result.stations.collect()} == {3, 4}
-    reasons = store.RegistryStore(spark, str(tmp_path / "s")).quarantine().collect()
-    assert {r["station_id"]: r["reasons"] for r in reasons} == {1: ["cal_pm_too_long"], 5 * 10**18: ["station_id_out_of_range"]}
+    assert {r["station_id"] for r in result.stations.collect()} == {3, 4, 5 * 10**18}
+    stored = store.RegistryStore(spark, str(tmp_path / "s"))
+    assert {r["station_id"]: r["reasons"] for r in stored.quarantine().collect()} == {1: ["cal_pm_too_long"]}
+    assert stored.points().select("gid").distinct().count() == 6
+
+
+def test_a_load_that_dies_shows_nowhere(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "registry")
+    first = listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [line(1)])])
+    both = first.unionByName(listing(spark, [("/t/d07_text_meta_2014_02_01.txt", [line(1, lat="35.5"), line(2), line(9, typ="XX")])]))
+    store.load_snapshots(spark, first, root)
+    with monkeypatch.context() as m:
+        m.setattr(store.RegistryStore, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.load_snapshots(spark, both, root)
+    queries = ["carry_coordinates", "station_versions", "freeway_dimension", "current_stations"]
+    seen = {q: getattr(catalog, q)(spark, str(tmp_path)).collect() for q in queries}
+    assert [(r["station_id"], float(r["latitude"])) for r in seen["carry_coordinates"]] == [(1, 34.1)]
+    assert all(len(rows) == 1 for rows in seen.values())
+    assert store.RegistryStore(spark, root).quarantine().count() == 0
+    assert store.load_snapshots(spark, both, root).stations.count() == 2
+
+
+def test_a_rerun_that_finds_the_same_rows_publishes_nothing(spark, files, tmp_path):
+    root = str(tmp_path / "s")
+    first = store.load_snapshots(spark, files, root)
+    again = store.load_snapshots(spark, files, root)
+    assert (again.files_read, again.generation) == (1, first.generation)
+    assert store.RegistryStore(spark, root).next_generation() == first.generation + 1
+
+
+def test_a_load_rewrites_only_the_parts_of_its_stations(spark, tmp_path):
+    root = str(tmp_path / "s")
+    many = [line(i) for i in range(1, 60)]
+    store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_01_01.txt", many)]), root)
+    result = store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_02_01.txt", [line(7, lanes=5)])]), root)
+    written = {p.name for p in (tmp_path / "s" / "tables" / "stations" / f"gen={result.generation}").iterdir() if p.is_dir()}
+    assert len(written) == 1
+    assert {r["station_id"]: r["n_versions"] for r in result.stations.collect()} == {i: 1 + (i == 7) for i in range(1, 60)}
+
+
+def positions(spark, root):
+    found = store.RegistryStore(spark, root).points().where("srid = 4326").collect()
+    return {r["station_id"]: (r["x"], r["y"]) for r in found}
+
+
+def test_corrections_survive_later_loads_and_reparses(spark, tmp_path):
+    root = str(tmp_path / "registry")
+    first = listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [line(1), line(2), line(3, lat=""), line(4, lat="", lon="")])])
+    later = listing(spark, [("/t/d07_text_meta_2014_02_01.txt", [line(1, lat="34.9"), line(5)])])
+    store.load_snapshots(spark, first, root)
+    schema = "station_id long, latitude double, longitude double"
+    store.add_point_fixes(spark, root, spark.createDataFrame([(1, 33.0, None), (3, 32.0, None), (4, 1.0, None), (99, 1.0, 1.0)], schema))
+    assert positions(spark, root) == {1: (-118.2, 33.0), 2: (-118.2, 34.1), 3: (-118.2, 32.0)}
+    store.load_snapshots(spark, first.unionByName(later), root)
+    kept = {1: (-118.2, 33.0), 2: (-118.2, 34.1), 3: (-118.2, 32.0), 5: (-118.2, 34.1)}
+    assert positions(spark, root) == kept
+    store.load_snapshots(spark, first.unionByName(later), root, reparse=True)
+    assert positions(spark, root) == kept
+    # A later correction adds to the earlier one of the other axis.
+    store.add_point_fixes(spark, root, spark.createDataFrame([(1, None, -117.0)], schema))
+    assert positions(spark, root)[1] == (-117.0, 33.0)
+    assert {r["id"]: r["geom"] for r in catalog.latest_stations(spark, str(tmp_path)).collect()}[1] == "POINT(-117 33)"
+
+
+def test_replaced_geometry_leaves_no_point_or_link(spark, tmp_path):
+    root = str(tmp_path / "s")
+    store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [line(1), line(2)])]), root)
+    old = {r["station_id"]: r["gid"] for r in store.RegistryStore(spark, root).points().where("srid = 4269").collect()}
+    for latitude in (30.0, 31.0):
+        fix = spark.createDataFrame([(1, latitude, None)], "station_id long, latitude double, longitude double")
+        store.add_point_fixes(spark, root, fix)
+        tables = {name: store.RegistryStore(spark, root).published("geometry", name) for name in ("geometry_ids", "points", "point_links")}
+        ids = [sorted(r["gid"] for r in t.collect()) for t in tables.values()]
+        assert ids[0] == ids[1] == ids[2] and len(set(ids[0])) == 4
+        assert old[1] not in ids[0] and old[2] in ids[0]
+        old[1] = next(r["gid"] for r in tables["point_links"].collect() if r["station_id"] == 1 and r["srid"] == 4269)
+
+
+def test_surveys_are_applied_or_kept_apart_with_their_outcome(spark, tmp_path):
+    root = str(tmp_path / "s")
+    store.load_snapshots(spark, listing(spark, [("/t/d07_text_meta_2014_01_01.txt", [line(i) for i in range(1, 9)])]), root)
+    given = [  # made-up surveys
+        (1, 4269, "POINT(-118.5 34.5)", "applied"),
+        (2, 4326, "  point\t(  -118.25   +34. ) ", "applied"),
+        (3, 3310, "POINT(1 2)", "bad_srid"),
+        (4, None, "POINT(1 2)", "bad_srid"),
+        (5, 4269, "POINT(34.5 -118.5)", "out_of_range"),
+        (6, 3310, "POINT(-118.5,34.5)", "bad_text"),
+        (7, 4269, None, "bad_text"),
+        (8, 4269, "POINT(1e1 2)", "bad_text"),
+        (99, 4269, "POINT(-118.5 34.5)", "unknown_station"),
+    ]
+    table = spark.createDataFrame([g[:3] for g in given], "station_id long, srid int, geom string")
+    outcomes = {r["station_id"]: r["outcome"] for r in surveys.import_surveyed_points(spark, table, root).collect()}
+    assert outcomes == {g[0]: g[3] for g in given}
+    rejected = store.RegistryStore(spark, root).published("surveys", "rejected").collect()
+    assert {r["station_id"]: r["outcome"] for r in rejected} == {i: o for i, o in outcomes.items() if o != "applied"}
+    files = listing(spark, [("/t/d07_text_meta_2014_02_01.txt", [line(1), line(3)])])
+    store.load_snapshots(spark, files, root)
+    found = positions(spark, root)
+    assert found[1] == (-118.5, 34.5) and found[2] == (-118.25, 34.0) and found[3] == (-118.2, 34.1)
+
+
+def test_saved_views_follow_finished_loads_only(spark, files, data_root, tmp_path, monkeypatch):
+    root = str(tmp_path / "registry")
+    tables = [read_table(spark, str(data_root / "sf0.001"), name) for name in ("flat_stations", "has_data", "daily_counts")]
+    few = files.where("path < '/t/d07_text_meta_2014_02'")
+    store.load_snapshots(spark, few, root)
+    before = sorted(map(str, published_views.refresh_published_views(spark, root, *tables).collect()))
+    with monkeypatch.context() as m:
+        m.setattr(store.RegistryStore, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.load_snapshots(spark, files, root)
+    assert sorted(map(str, published_views.refresh_published_views(spark, root, *tables).collect())) == before
+    store.load_snapshots(spark, files, root)
+    told = {r["view_name"]: (r["n_rows"], r["n_stations"]) for r in published_views.refresh_published_views(spark, root, *tables).collect()}
+    assert told["latest_stations"] == (3, 3) and told["distinct_facilities"] == (1, None) and told["station_geoview"] == (0, 0)
+    saved = store.RegistryStore(spark, root).published("views", "current_stations")
+    assert _rows(saved.select("id", "lanes", "geom")) == _rows(catalog.current_stations(spark, str(tmp_path)).select("id", "lanes", "geom"))
+
+
+def test_refreshing_the_flat_table_again_changes_nothing(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.01")
+    reg, flat = RegistryFrames.from_tables(spark, folder), read_table(spark, folder, "flat_stations")
+    first = published_views.refresh_flat_stations(spark, reg, flat, str(tmp_path))
+    again = published_views.refresh_flat_stations(spark, reg, first, str(tmp_path))
+    assert {r["change"] for r in again.select("change").distinct().collect()} <= {"unchanged", "unknown"}
+    assert sorted(map(str, again.drop("change").collect())) == sorted(map(str, first.drop("change").collect()))
