@@ -19,8 +19,12 @@ from stationfold.session import materialize
 PASSAGE = 13
 # Leaks are measured in windows of this many words.
 WINDOW = 8
-# Benchmark passages up to this many (under 200 MB as a hash table) are sent to every task.
-MOST_SENT_PASSAGES = 1_000_000
+# Items with fewer words say too little to call a document that holds them a leak.
+SHORTEST_ITEM = 3
+# Words other than numbers and names that a template needs, unless they are half of it. Any list of names has fewer.
+FEWEST_TEMPLATE_WORDS = 4
+# Benchmark passages with up to this many characters and rows are sent to every task.
+MOST_SENT_CHARS, MOST_SENT_PASSAGES = 100_000_000, 1_000_000
 
 NUMBER, NAME, UNIT = "‹num›", "‹name›", "‹unit›"
 # What separates words: white space and punctuation, one by one, which Java matches faster than ranges. The only range
@@ -61,8 +65,8 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
 
     Passages with the same plain words are one row, owned by the smallest item id.
     Every passage is listed by its plain words. It is also listed by its template,
-    unless more than half of that is placeholders, which any list of numbers or
-    names would match. The first word of an item may follow another sentence part
+    unless nearly all of that is numbers and names, which any list of them would
+    match. The first word of an item may follow another sentence part
     in a document, where its capital makes it a name, so that template is listed
     both ways.
     """
@@ -77,7 +81,8 @@ def benchmark_passages(items: DataFrame) -> DataFrame:
     as_name = F.concat(F.array(F.lit(NAME)), F.slice("form", 2, PASSAGE))
     templates = passages.unionByName(passages.where("item_at = 0").withColumn("form", as_name))
     slots = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: F.get("form", i).contains("‹"))
-    templates = templates.withColumn("slots", slots).where((F.size("slots") > 0) & (2 * F.size("slots") <= F.col("length")))
+    telling = F.size(F.filter("form", lambda w: ~w.contains(NUMBER) & ~w.contains(NAME))) >= FEWEST_TEMPLATE_WORDS
+    templates = templates.withColumn("slots", slots).where((F.size("slots") > 0) & (telling | (2 * F.size("slots") <= F.col("length"))))
     plain = passages.withColumn("form", F.col("item_words")).withColumn("slots", F.array().cast("array<int>"))
     listed = plain.unionByName(templates).withColumn("hash", F.xxhash64("form"))
     owner = F.min(F.struct("item_id", "item_at")).alias("owner")
@@ -90,8 +95,8 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     One row per contaminated document: ``doc_id``, ``item_ids`` (ascending) and
     ``n_windows``, the number of 8-word windows within its leaked passages. A
     document counts when it holds 13 words in a row of an item, or a shorter item
-    in full: word for word, or with other values that map one to one wherever the
-    document follows that item. NULL and empty texts match nothing; rows that
+    of at least three words in full: word for word, or with other values that map one
+    to one wherever the document follows that item. NULL and empty texts match nothing; rows that
     repeat an id are judged together; rows without an id give at most one row. Of
     benchmark items that share a passage the smallest id is named.
     """
@@ -103,10 +108,12 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> Da
     inner = F.size("words") - first + 1 - (F.element_at("words", -1) == "").cast("int")
     items = items.where(F.array_join("words", "") != "").select(
         "item_id", F.slice("words", first, inner).alias("words"), F.slice("plain", first, inner).alias("plain")
-    )
+    ).where(F.size("words") >= SHORTEST_ITEM)
     passages = materialize(spark, benchmark_passages(materialize(spark, items, "benchmark-items")), "benchmark-passages")
     lengths = sorted(r[0] for r in passages.select("length").distinct().collect())
-    if passages.count() <= MOST_SENT_PASSAGES:
+    chars = F.sum(F.length(F.array_join("item_words", " "))).alias("chars")
+    sent = passages.agg(F.count(F.lit(1)).alias("rows"), chars).first()
+    if sent["rows"] <= MOST_SENT_PASSAGES and (sent["chars"] or 0) <= MOST_SENT_CHARS:
         passages = F.broadcast(passages)
     texts = docs.where(F.col("text").isNotNull()).select(
         "doc_id", template_words(F.col("text")).alias("words"), plain_words(F.col("text")).alias("plain")

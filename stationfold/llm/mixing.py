@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationfold.llm.text import bucket_count, numbered, word_count
+from stationfold.llm.text import bucket_count, numbered, with_place, word_count
 from stationfold.session import materialize
 
 # Schedules dealt to the sources in turn: the first fades out, the others fade in.
 # Their integrals are the weights 5, 2 and 1.
 SCHEDULES = ((7.5, 5.0, 2.5), (1.0, 2.0, 3.0), (0.5, 1.0, 1.5))
 MOST_PASSES = 3
+# Columns that tell rows apart which share an id or have none.
+PLACE = ("_file", "_index")
 
 
 def _areas(schedule: Column, knots: int) -> Column:
@@ -89,12 +91,15 @@ def mix_sources(
     as separate documents. An empty table gives no rows.
     """
     knots = len(schedules[0])
-    sizes = materialize(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    # Where rows have a place, it goes with them; texts stand in for missing ids.
+    place = [c for c in PLACE if c in docs.columns]
+    key = F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("key")
+    sizes = materialize(spark, docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key, *place), "mix-sizes")
     targets = materialize(spark, source_targets(sizes, schedules, most_passes), "mix-targets")
     plan = targets.withColumn("buckets", bucket_count(F.col("documents"))).withColumnRenamed("source", "of_source")
     # One short row per source, so the side to send to every task stays small.
     known = sizes.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source", "documents")
-    placed = numbered(known, ["source_no"], ["doc_id", "size"], F.col("buckets"), seed, F.col("size"))
+    placed = numbered(known, ["source_no"], ["key", "size"], F.col("buckets"), seed, F.col("size"), tuple(place))
     target = F.col("target")
 
     def reading(n: int) -> Column:
@@ -107,7 +112,7 @@ def mix_sources(
         return F.when(within, due_moment(F.col("schedule"), F.col("areas"), share, knots))
 
     moments = F.array_compact(F.array(*[reading(n) for n in range(most_passes)]))
-    timed = placed.select("doc_id", "source", "size", "source_size", "target", moments.alias("moments"))
+    timed = placed.select("doc_id", "source", "size", "source_size", "target", moments.alias("moments"), *place)
     timed = timed.withColumn("taken", F.col("size") * F.size("moments"))
     return timed.orderBy(F.get("moments", F.lit(0)).asc_nulls_last(), "doc_id", "size")
 
@@ -115,13 +120,11 @@ def mix_sources(
 def mixed_documents(spark: SparkSession, docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` in reading order, each as often as :func:`mix_sources` reads it.
 
-    Columns are those of ``docs``. Rows with the same id (and number of words)
-    are read as often as the first of them. Rows without an id are read once.
+    Columns are those of ``docs``. Every row is read on its own account, also
+    where ids repeat or are missing.
     """
-    readings = mix_sources(spark, docs, **settings).where(F.col("doc_id").isNotNull())
-    readings = readings.groupBy("doc_id").agg(F.min_by("moments", F.struct(-F.size("moments"), F.get("moments", F.lit(0)))).alias("moments"))
-    packed = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("doc"))
-    due = packed.join(readings, packed["id"] == readings["doc_id"], "left").select(
-        "doc", "id", F.explode(F.when(F.col("id").isNull(), F.array(F.lit(1.0))).otherwise(F.col("moments"))).alias("moment")
-    )
-    return due.orderBy("moment", "id").select("doc.*")
+    placed = with_place(spark, docs)
+    readings = mix_sources(spark, placed.select("row.doc_id", "row.text", "row.source", F.col("file").alias(PLACE[0]), F.col("index").alias(PLACE[1])), **settings)
+    moments = readings.where(F.size("moments") > 0).select(F.col(PLACE[0]).alias("file"), F.col(PLACE[1]).alias("index"), "moments")
+    due = placed.join(moments, ["file", "index"]).select("row", F.explode("moments").alias("moment"))
+    return due.orderBy("moment", "row.doc_id").select("row.*")

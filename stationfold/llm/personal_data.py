@@ -28,8 +28,12 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@](?:\S*[^\s.,;:!?)\"'])?"
 # Digits that a token needs to be taken for a kind.
 FEWEST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 6}
-# Rounds of scoring, distinct identifiers that a trusted context must have, and their share of all tokens there.
-ROUNDS, FEWEST_SUPPORT, LEAST_CONFIDENCE = 3, 3, 0.7
+# Distinct identifiers that a trusted context must have, and their share of all tokens there.
+FEWEST_SUPPORT, LEAST_CONFIDENCE = 3, 0.7
+# Characters before a token in which its context is looked for. They are the same for all tokens, known or not.
+REACH = 200
+# The word after a token, as a group behind its pattern that takes no text away from the next match.
+FOLLOWING = r"(?=[\s.,;:!?)\"']*+(\S*+))"
 
 
 def _digits(text: Column) -> Column:
@@ -46,14 +50,14 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-_SPAN = "struct<start: int, end: int, value: string, before: string, after: string>"
+_SPAN = "struct<start: int, end: int, value: string, before: string, following: string>"
 _BLOCK = 256
 
 
 def located(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern``: start and end (in characters), value, and up to 80 characters before and after. NULL if none.
+    """All matches of ``pattern``: start and end (in characters), value, the text before and the word after. NULL if none.
 
-    One fold over matches and gaps keeps the position. It fills blocks of spans,
+    One fold over matches and gaps keeps the position and the last characters. It fills blocks of spans,
     so that appending stays cheap in texts with very many matches, and refers to
     nothing but its own state, as anything else would be worked out again for
     each match.
@@ -62,10 +66,11 @@ def located(text: Column, pattern: str) -> Column:
     pairs = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
         gaps.alias("gap"),
-        F.slice(gaps, F.lit(2), F.lit(2**31 - 1)).alias("next"),
+        F.regexp_extract_all(text, F.lit(pattern + FOLLOWING), F.lit(1)).alias("following"),
     )
     start = F.struct(
         F.lit(0).alias("at"),
+        F.lit("").alias("tail"),
         F.array().cast(f"array<{_SPAN}>").alias("block"),
         F.array().cast(f"array<array<{_SPAN}>>").alias("full"),
     )
@@ -73,18 +78,20 @@ def located(text: Column, pattern: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["value"])
+        before = F.right(F.concat(state["tail"], pair["gap"]), F.lit(REACH))
         span = F.array(
             F.struct(
                 begin.alias("start"),
                 end.alias("end"),
                 pair["value"].alias("value"),
-                F.right(pair["gap"], F.lit(80)).alias("before"),
-                F.left(pair["next"], F.lit(80)).alias("after"),
+                before.alias("before"),
+                pair["following"].alias("following"),
             )
         )
         is_full = F.size(state["block"]) >= _BLOCK
         following = F.struct(
             end.alias("at"),
+            F.right(F.concat(before, pair["value"]), F.lit(REACH)).alias("tail"),
             F.when(is_full, span).otherwise(F.concat(state["block"], span)).alias("block"),
             F.when(is_full, F.concat(state["full"], F.array(state["block"]))).otherwise(state["full"]).alias("full"),
         )
@@ -97,10 +104,9 @@ def located(text: Column, pattern: str) -> Column:
 
 def _contexts(span: Column) -> Column:
     """The two words before a token, and the word on either side of it."""
-    before, after = F.lower(span["before"]), F.lower(span["after"])
+    before, following = F.lower(span["before"]), F.lower(span["following"])
     last = F.regexp_extract(before, r"(\S+)\s*$", 1)
     last_two = F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)
-    following = F.regexp_extract(after, r"^[\s.,;:!?)\"']*(\S+)", 1)
     both = F.when((last != "") & (following != ""), F.concat(last, F.lit(" … "), following))
     return F.array_compact(F.array(F.when(last_two != "", F.concat(last_two, F.lit(" …"))), both))
 
@@ -139,8 +145,9 @@ def trusted_contexts(spark: SparkSession, found: DataFrame) -> DataFrame:
     """Contexts that mostly hold identifiers of one kind: context, kind, confidence.
 
     Each round scores contexts by the share of their distinct tokens that are
-    identifiers, then tokens by their best context. Known identifiers always
-    count 1. All steps are joins and sums that combine before rows move.
+    identifiers, then tokens by their best context of each kind. Known identifiers
+    always count 1. Scores only grow, and rounds go on until they grow no more (by
+    a thousandth). All steps are joins and sums that combine before rows move.
     """
     spans = found.select(F.explode("found").alias("s")).select("s.kind", "s.value", F.explode("s.contexts").alias("context"))
     graph = materialize(spark, spans.distinct(), "context-graph")
@@ -149,20 +156,20 @@ def trusted_contexts(spark: SparkSession, found: DataFrame) -> DataFrame:
     seeds = graph.where("kind >= 0").select("context", "kind", F.lit(1.0).alias("score"))
     others = graph.where("kind < 0").select("context", "value")
     fewest = F.element_at(F.array(*[F.lit(FEWEST_DIGITS[k]) for k in KINDS]), F.col("kind") + 1)
-    support, trusted = seeds, None
-    for _ in range(ROUNDS):
+    support, trusted, reached = seeds, None, None
+    while True:
         scored = support.groupBy("context", "kind").agg(F.sum("score").alias("support")).where(F.col("support") >= FEWEST_SUPPORT)
         confident = scored.join(totals, "context").select("context", "kind", (F.col("support") / F.col("tokens")).alias("confidence"))
         if trusted is not None:
             discard(spark, trusted)
         trusted = materialize(spark, confident.where(F.col("confidence") >= LEAST_CONFIDENCE), "trusted-contexts")
-        if trusted.isEmpty():
-            break
+        now = trusted.agg(F.count(F.lit(1)), F.sum(F.floor(1000 * F.col("confidence")))).first()
+        if now == reached or not now[0]:
+            return trusted
+        reached = now
         tokens = others.join(trusted, "context").where(F.length(_digits(F.col("value"))) >= fewest)
-        best = tokens.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("b"))
-        best = materialize(spark, best.select("value", "b.kind", F.col("b.confidence").alias("score")), "scored-tokens")
+        best = materialize(spark, tokens.groupBy("value", "kind").agg(F.max("confidence").alias("score")), "scored-tokens")
         support = seeds.unionByName(others.join(best, "value").select("context", "kind", "score"))
-    return trusted
 
 
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:

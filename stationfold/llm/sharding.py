@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationfold.llm.text import bucket_count, numbered
+from stationfold.llm.text import bucket_count, numbered, with_place
 
 ROUNDS = 6
 # Walks longer than this do not occur: tables of up to 4096 rows leave the
@@ -21,7 +21,7 @@ ROUNDS = 6
 LONGEST_WALK = 64
 
 
-def permuted(number: Column, rows: int, seed: int) -> Column:
+def permuted(number: Column, rows: int, seed: int | Column) -> Column:
     """``number`` (0 to ``rows`` - 1) under a permutation of that range chosen by ``seed``.
 
     The number is split over two mixed radices a * b, just above ``rows``.
@@ -62,3 +62,28 @@ def assign_shards(rows: DataFrame, shards: int, order: list[str], seed: int = 29
     placed = numbered(packed, [], [f"key_{i}" for i in range(len(order))], bucket_count(F.lit(total)), seed)
     place = placed.select("row", permuted(F.col("row_number"), total, seed).alias("place"))
     return place.select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot"))
+
+
+def assign_shards_in_order(spark: SparkSession, rows: DataFrame, shards: int, windows: int = 64, seed: int = 29) -> DataFrame:
+    """Like :func:`assign_shards`, but slots follow the order in which ``rows`` are stored.
+
+    The table is cut into ``windows`` successive parts, and rows are shuffled only
+    within each of these. So all shards, read side by side from their first slot,
+    go through the table from start to end. Row numbers come from the number of
+    rows in each file, without sorting.
+    """
+    kept = [F.col(f"row.{c}").alias(c) for c in rows.columns if c not in ("shard", "slot")]
+    placed = with_place(spark, rows)
+    files = placed.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy(F.length("file"), "file").rowsBetween(Window.unboundedPreceding, -1)
+    # One short row per file.
+    files = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    total = placed.count()
+    size = max(1, -(-total // windows))
+    last = max(total - 1, 0) // size
+    number = F.col("before") + F.col("index")
+    cut = placed.join(files, "file").select(F.struct(*kept).alias("row"), F.floor(number / size).alias("window"), (number % size).alias("at"))
+    key = F.col("window") + seed
+    moved = F.when(F.col("window") < last, permuted(F.col("at"), size, key)).otherwise(permuted(F.col("at"), total - last * size, key))
+    place = cut.select("row", (F.col("window") * size + moved).alias("place"))
+    return place.select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot"))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stationfold.session import discard, materialize
 
 DAMPING = 0.85
-# Steps of both walks; what lies further away weighs under 0.85 ** 12 = 0.14.
-STEPS = 12
+# What is left of a walk counts as nothing below this.
+NOISE = 1e-12
 # A host is blocked when its distrust exceeds its trust by this much. A seed
 # counts as 1 if all its pages are blocked (or allowed) by rules.
 MARGIN = 0.5
@@ -63,19 +63,43 @@ def page_links(pages: DataFrame) -> DataFrame:
     return counted.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("weight"))
 
 
-def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank (host, score): ``seeds`` (host, seed) keep their seed and pass a damped share along ``links``."""
-    scores, previous = seeds.select("host", F.col("seed").alias("score")), None
-    for _ in range(STEPS):
-        passed = links.join(scores, links["src"] == scores["host"]).select(
-            F.col("dst").alias("host"), (F.lit(DAMPING) * F.col("weight") * F.col("score")).alias("score")
+def balance(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``host`` and ``balance``, distrust minus trust, of all hosts that either reaches from ``seeds`` (host, allow, block).
+
+    Both are personalised PageRank: seeds keep their share and pass a damped part
+    along the links, for distrust against them. Each step passes on only what the
+    last one added. The walk ends when nothing still under way can lift a host
+    over the margin or bring it below, so a longer walk gives the same verdicts.
+    """
+    # Against the links, a host passes on the same share that each linking host gives it.
+    ways = links.select(F.col("src").alias("host"), F.col("dst").alias("to"), "weight", F.lit(0.0).alias("against")).unionByName(
+        links.select(F.col("dst").alias("host"), F.col("src").alias("to"), "weight", F.lit(1.0).alias("against"))
+    )
+    ways = materialize(spark, ways, "host-ways")
+    added = {"trust_added": F.col("allow"), "distrust_added": F.col("block")}
+    scores = materialize(spark, seeds.select("host", (F.col("block") - F.col("allow")).alias("balance"), *[c.alias(k) for k, c in added.items()]), "host-scores")
+    beyond = DAMPING / (1 - DAMPING)
+    while True:
+        # A host gets at most the greatest distrust of those it links to, but may gather the trust of all others.
+        under_way = scores.agg(F.max("distrust_added"), F.sum("trust_added")).first()
+        more, less = (beyond * (x or 0.0) for x in under_way)
+        above = F.col("balance") > MARGIN
+        open_hosts = scores.where((~above & (F.col("balance") + more > MARGIN)) | (above & (F.col("balance") - less <= MARGIN)))
+        if max(more, less) < NOISE or (more <= MARGIN and open_hosts.isEmpty()):
+            return scores.select("host", "balance")
+        moving = scores.where("trust_added > 0 or distrust_added > 0").join(ways, "host")
+        share = F.lit(DAMPING) * F.col("weight")
+        passed = moving.select(
+            F.col("to").alias("host"),
+            F.lit(0.0).alias("balance"),
+            (share * F.col("trust_added") * (1 - F.col("against"))).alias("trust_added"),
+            (share * F.col("distrust_added") * F.col("against")).alias("distrust_added"),
         )
-        merged = seeds.select("host", F.col("seed").alias("score")).unionByName(passed)
-        scores = materialize(spark, merged.groupBy("host").agg(F.sum("score").alias("score")), "host-scores")
-        if previous is not None:
-            discard(spark, previous)
-        previous = scores
-    return scores
+        stay = scores.select("host", "balance", *[F.lit(0.0).alias(k) for k in added])
+        merged = stay.unionByName(passed).groupBy("host").agg(*[F.sum(c).alias(c) for c in ("balance", *added)])
+        merged = merged.withColumn("balance", F.col("balance") + F.col("distrust_added") - F.col("trust_added"))
+        previous, scores = scores, materialize(spark, merged, "host-scores")
+        discard(spark, previous)
 
 
 def judge_pages(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
@@ -96,16 +120,9 @@ def judge_pages(spark: SparkSession, pages: DataFrame, rules: Sequence[tuple[str
     share = {v: F.avg(F.coalesce((F.col("ruled") == v).cast("double"), F.lit(0.0))) for v in ("allow", "block")}
     seeds = ruled.where("host != ''").groupBy("host").agg(*[s.alias(v) for v, s in share.items()])
     seeds = materialize(spark, seeds, "host-seeds")
-    trust = seeds.where("allow > 0").select("host", F.col("allow").alias("seed"))
-    distrust = seeds.where("block > 0").select("host", F.col("block").alias("seed"))
-    if links.isEmpty():
-        trust, distrust = [s.withColumnRenamed("seed", "score") for s in (trust, distrust)]
-    else:
-        # Against the links, a host passes on the same share that each linking host gives it.
-        trust = spread(spark, links, trust)
-        distrust = spread(spark, links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"), distrust)
-    balance = distrust.select("host", "score").unionByName(trust.select("host", (-F.col("score")).alias("score")))
-    bad = materialize(spark, balance.groupBy("host").agg(F.sum("score").alias("score")).where(F.col("score") > MARGIN), "bad-hosts")
+    seeds = seeds.where("allow > 0 or block > 0")
+    reached = seeds.select("host", (F.col("block") - F.col("allow")).alias("balance")) if links.isEmpty() else balance(spark, links, seeds)
+    bad = materialize(spark, reached.where(F.col("balance") > MARGIN), "bad-hosts")
     judged = ruled.join(bad, "host", "left")
-    verdict = F.coalesce("ruled", F.when(F.col("score").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))
+    verdict = F.coalesce("ruled", F.when(F.col("balance").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

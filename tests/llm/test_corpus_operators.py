@@ -207,3 +207,38 @@ def test_pages_by_rule_and_by_links(spark):
         4: ("friend.org", "", None, "allow"), 5: ("good.com", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
         8: ("sub.good.com", "/no/1", "good.com/no/", "block"),
     }
+
+
+def test_the_link_graph_is_walked_to_its_end(spark):
+    # Made-up hosts: a ring of links carries distrust round again and again; the other hosts link at random.
+    rng = random.Random(6)
+    hosts = [f"h{i}.org" for i in range(14)]
+    links = [(i, (i + 1) % 7) for i in range(7)] + [(0, 13)] + [(rng.randrange(7, 13), rng.randrange(7, 14)) for _ in range(30)]
+    rules = [("block", "h13.org/"), ("allow", "h9.org/")]
+    pages = [(a, f"http://{hosts[a]}/", "".join(f'<a href="http://{hosts[b]}/">y</a>' for x, b in links if x == a)) for a in range(14)]
+    found = url_filter.judge_pages(spark, spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    weights = np.zeros((14, 14))
+    for a, b in links:
+        weights[a, b] += a != b
+    weights /= np.maximum(weights.sum(axis=1, keepdims=True), 1)
+    blocked, allowed = np.eye(14)[13], np.eye(14)[9]
+    distrust = np.linalg.solve(np.eye(14) - 0.85 * weights, blocked)
+    trust = np.linalg.solve(np.eye(14) - 0.85 * weights.T, allowed)
+    want = {i: "block" if distrust[i] - trust[i] > 0.5 else "allow" for i in range(14)} | {13: "block", 9: "allow"}
+    # Host 0 gets its verdict only after the third time round.
+    assert {r["page_id"]: r["verdict"] for r in found} == want and want[0] == "block"
+
+
+def test_templates_of_measures_and_very_short_items(spark):
+    # Made-up questions.
+    items = ["Add 12 km 300 m and 4 km", "Yes.", "So what"]
+    texts = ["Please! Add 15 km 200 m and 9 km now", "Yes. So what is this", "Add 15 km 200 m and 200 km"]
+    assert leaks(spark, texts, items) == {0: [1]}
+
+
+def test_mixing_reads_rows_without_ids_like_others(spark):
+    rows = [(None if i % 3 else 7, f"{i} " + "w " * 9, None, "ab"[i % 4 == 0], "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    targets = {r["source"]: r["target"] for r in mixing.mix_sources(spark, docs).collect()}
+    read = mixing.mixed_documents(spark, docs).groupBy("source").count().collect()
+    assert {r["source"]: abs(10 * r["count"] - targets[r["source"]]) <= 10 for r in read} == {"a": True, "b": True}
