@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shuffle the documents into shards of equal row counts."""
-    return sharding.assign_shards(docs, SHARDS, ["doc_id"])
+    """Deal the documents into shards of equal row counts, shuffled but still in reading order as a whole."""
+    return sharding.assign_shards_in_order(spark, docs, SHARDS)
 
 
 STAGES = [
