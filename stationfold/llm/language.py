@@ -13,13 +13,17 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FEATURE_BITS = 12
+from stationfold.session import materialize
+
+FEATURE_BITS = 13
 FEATURES = 1 << FEATURE_BITS
 # Most texts per language that training reads, the first by a hash of their id.
 TEXTS_PER_LANGUAGE = 400
+# Languages whose texts a family's machine sees in full on either side; of more, it sees a share.
+MOST_TAUGHT = 8
 UNKNOWN = "und"
 # Texts below are unreadable or in an unknown language: random characters and foreign sentences mostly score 0.05 to 0.3,
 # texts in one known language more.
@@ -117,45 +121,82 @@ def _elected(names: list[str], weights: np.ndarray, row: np.ndarray) -> tuple[st
     return names[first], 1 / (1 + float(np.exp(-2 * np.clip(lead, -50.0, 50.0))))
 
 
+def _lessons(languages: list[str], families: Mapping[str, str]) -> list[tuple[str, str, str, int, float]]:
+    """(kind, name, language, side, share): which languages each machine learns from, on which side, and what share of their texts.
+
+    A family has a machine against the others, two related languages have one
+    between them, and each language has a mean. However many languages there are,
+    a family's machine sees about as many texts as ``MOST_TAUGHT`` languages have
+    on either side.
+    """
+    rows = [("mean", lang, lang, 1, 1.0) for lang in languages]
+    names = sorted({families.get(lang, lang) for lang in languages})
+    for family in names if len(names) > 1 else ():
+        members = [lang for lang in languages if families.get(lang, lang) == family]
+        for lang in languages:
+            own = lang in members
+            beside = len(members) if own else len(languages) - len(members)
+            rows.append(("family", family, lang, 1 if own else -1, min(1.0, MOST_TAUGHT / beside)))
+    for a, b in combinations(languages, 2):
+        if families.get(a, a) == families.get(b, b):
+            rows += [("pair", f"{a} {b}", a, 1, 1.0), ("pair", f"{a} {b}", b, -1, 1.0)]
+    return rows
+
+
+def _taught(group: pd.DataFrame) -> pd.DataFrame:
+    """The weights of one machine, or the mean features of one language, from the texts it learns from."""
+    group = group.sort_values(["lang", "dealt", "doc_id"], kind="stable")
+    x = np.stack([np.frombuffer(r, np.float32) for r in group["row"]])
+    kind, name = group["kind"].iloc[0], group["name"].iloc[0]
+    if kind == "mean":
+        learnt = x.mean(axis=0)
+        learnt /= np.linalg.norm(learnt)
+    else:
+        learnt = fit_margins(np.hstack([x, np.ones((len(x), 1), np.float32)]), group["side"].to_numpy() > 0)
+    return pd.DataFrame({"kind": [kind], "name": [name], "learnt": [learnt.astype(np.float32).tobytes()]})
+
+
 def train_language_model(
     labelled: DataFrame, families: Mapping[str, str] = FAMILIES, per_language: int = TEXTS_PER_LANGUAGE
 ) -> LanguageModel | None:
     """Learn from ``labelled`` (doc_id, text, lang), up to ``per_language`` texts of each language.
 
     Rows without a language or without a letter are ignored. Without any usable
-    row there is no model. Texts are turned into features before they leave the tasks.
+    row there is no model. Each machine is trained in a task of its own; only its
+    weights leave it.
     """
+    spark = labelled.sparkSession
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", "doc_id")
     share = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     wanted = {r["lang"]: min(1.0, 1.3 * per_language / r["n"]) for r in share.collect()}
     if not wanted:
         return None
     # A hash threshold thins large languages before the exact cut of the remaining few.
-    dealt = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
+    dealt = F.pmod(F.xxhash64("doc_id", "text", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
     thresholds = F.create_map(*[F.lit(v) for pair in wanted.items() for v in pair])
     thinned = usable.withColumn("dealt", dealt).where(F.col("dealt") <= F.element_at(thresholds, F.col("lang")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("dealt", "doc_id"))
+    chosen = thinned.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [features(t).tobytes() for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "dealt": batch["dealt"], "doc_id": batch["doc_id"], "row": rows})
 
-    sample = thinned.mapInPandas(describe, "lang string, dealt double, doc_id long, row binary").toPandas()
-    sample = sample.sort_values(["lang", "dealt", "doc_id"], kind="stable").groupby("lang").head(per_language)
-    x = np.stack([np.frombuffer(r, np.float32) for r in sample["row"]])
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    lang = sample["lang"].to_numpy()
-    family = np.array([families.get(code, code) for code in lang])
-    names = sorted(set(family))
-
-    def paired(code: str) -> tuple[list[str], np.ndarray]:
-        members = sorted(set(lang[family == code]))
-        either = [(a, np.isin(lang, (a, b))) for a, b in combinations(members, 2)]
-        return members, np.array([fit_margins(x[rows], lang[rows] == a) for a, rows in either])
-
-    apart = np.stack([fit_margins(x, family == f) for f in names]) if len(names) > 1 else np.zeros((1, x.shape[1]), np.float32)
-    means = np.stack([x[lang == code, :-1].mean(axis=0) for code in sorted(set(lang))])
-    means /= np.linalg.norm(means, axis=1, keepdims=True)
+    described = materialize(spark, chosen.mapInPandas(describe, "lang string, dealt double, doc_id long, row binary"), "language-samples")
+    lessons = spark.createDataFrame(_lessons(sorted(wanted), families), "kind string, name string, lang string, side int, share double")
+    taken = F.pmod(F.xxhash64("doc_id", "dealt", "name"), F.lit(1 << 30)) < F.col("share") * float(1 << 30)
+    taught = described.join(lessons, "lang").where(taken).groupBy("kind", "name")
+    learnt = taught.applyInPandas(_taught, "kind string, name string, learnt binary").collect()
+    weights = {(r["kind"], r["name"]): np.frombuffer(r["learnt"], np.float32) for r in learnt}
+    names = sorted({families.get(lang, lang) for lang in wanted})
+
+    def paired(family: str) -> tuple[list[str], np.ndarray]:
+        members = sorted(lang for lang in wanted if families.get(lang, lang) == family)
+        return members, np.array([weights["pair", f"{a} {b}"] for a, b in combinations(members, 2)])
+
+    apart = np.stack([weights["family", f] for f in names]) if len(names) > 1 else np.zeros((1, FEATURES + 1), np.float32)
+    means = np.stack([weights["mean", lang] for lang in sorted(wanted)])
     return LanguageModel(names, apart, {f: paired(f) for f in names}, means)
 
 
