@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, ShortType, StructField, StructType
@@ -77,38 +78,46 @@ def widened_schema(schema: StructType, key_columns: tuple[str, ...]) -> StructTy
     )
 
 
+def _has_narrow_keys(spark: SparkSession, path: str, key_columns: tuple[str, ...]) -> bool:
+    """Whether any file of a table has a key column below 64 bits."""
+    try:
+        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError:  # files differ in the width of a column
+        return True
+    return schema != widened_schema(schema, key_columns)
+
+
 def widen_station_ids(
     spark: SparkSession,
     sources: dict[str, str],
     target_root: str,
     key_columns: tuple[str, ...] = ("station_id", "vds_id", "id"),
 ) -> DataFrame:
-    """Rewrite each source table with 64-bit station keys under ``target_root``.
+    """Rewrite each source table that has narrower station keys with 64-bit ones under ``target_root``.
 
-    Each table is read with an explicit schema whose key columns are 64-bit, so
-    a table whose files mix 32- and 64-bit keys reads in one pass; keys are then
-    cast and the table written again. Returns one row per table and key column
-    with the old and new type and the row count read back from the written files.
+    Such a table is read with an explicit schema whose key columns are 64-bit, so
+    files that mix both widths read in one pass. Tables with 64-bit keys stay where
+    they are. Returns one row per table and key column with its types before and
+    after, the row count, and where the table is now.
     """
     rows = []
     for name, path in sources.items():
         found = spark.read.parquet(path)
-        schema = widened_schema(found.schema, key_columns)
-        df = spark.read.schema(schema).parquet(path)
-        out = f"{target_root.rstrip('/')}/{name}"
-        df.select(
-            *[F.col(c).cast("bigint").alias(c) if c in key_columns else F.col(c) for c in df.columns]
-        ).write.mode("overwrite").parquet(out)
-        written = spark.read.parquet(out)
+        now = path
+        if _has_narrow_keys(spark, path, key_columns):
+            now = f"{target_root.rstrip('/')}/{name}"
+            spark.read.schema(widened_schema(found.schema, key_columns)).parquet(path).write.parquet(now)
+        table = spark.read.parquet(now)
         for field in found.schema.fields:
             if field.name in key_columns:
                 rows.append(
-                    written.agg(F.count(F.lit(1)).alias("n_rows")).select(
+                    table.agg(F.count(F.lit(1)).alias("n_rows")).select(
                         F.lit(name).alias("table_name"),
                         F.lit(field.name).alias("column_name"),
                         F.lit(field.dataType.simpleString()).alias("old_type"),
-                        F.lit(written.schema[field.name].dataType.simpleString()).alias("new_type"),
+                        F.lit(table.schema[field.name].dataType.simpleString()).alias("new_type"),
                         "n_rows",
+                        F.lit(now).alias("path"),
                     )
                 )
     return reduce(lambda a, b: a.unionByName(b), rows)
