@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationfold.functions.geo import EARTH_RADIUS_M, SRID_NAD83, SRID_WGS84, haversine_m, point_wkt
@@ -205,3 +205,45 @@ def colocated_station_groups(spark: SparkSession, points: DataFrame, radius_m: f
     return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
         F.col("vertex").alias("station_id"), F.col("label").alias("group_id"), "group_size"
     )
+
+
+def _within_reach(stations: DataFrame, spots: DataFrame) -> DataFrame:
+    """``stations`` plus ``reach``, the distance to some site of the same freeway: the best of those next to it by longitude or latitude.
+
+    A window holds the stations and sites of one freeway.
+    """
+    spot, nowhere = F.struct("x", "y"), F.lit(None).cast("struct<x: double, y: double>")
+    along = stations.select("*", nowhere.alias("spot")).unionByName(spots.select("*", spot.alias("spot")), allowMissingColumns=True)
+    distances = []
+    for i, order in enumerate([F.asc("x"), F.desc("x"), F.asc("y"), F.desc("y")]):
+        passed = Window.partitionBy("freeway_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+        along = along.withColumn(f"spot{i}", F.last("spot", ignorenulls=True).over(passed))
+        distances.append(haversine_m(F.col("y"), F.col("x"), F.col(f"spot{i}.y"), F.col(f"spot{i}.x")))
+    return along.where("spot is null").select("station_id", "freeway_id", "x", "y", F.least(*distances).alias("reach"))
+
+
+def nearest_sites(stations: DataFrame, sites: DataFrame) -> DataFrame:
+    """The nearest of ``sites`` (site_id, freeway_id, x, y) on the freeway of each of ``stations`` (station_id, freeway_id, x, y).
+
+    ``site_id`` and ``distance_m`` are NULL without a site on that freeway. Of sites
+    at one position the smallest id is taken. Some site near each station is found
+    first. Its distance chooses a grid whose cells are at least as wide, so the
+    nearest site lies in the station's cell or next to it, however far away it is.
+    """
+    stations = stations.select("station_id", "freeway_id", "x", "y")
+    spots = sites.where(F.col("freeway_id").isNotNull()).groupBy("freeway_id", "x", "y").agg(F.min("site_id").alias("site_id"))
+    reach = _within_reach(stations.where(F.col("freeway_id").isNotNull()), spots.drop("site_id")).where(F.col("reach").isNotNull())
+    # Cells are 2 ** level metres wide; at the last level one is wider than the Earth.
+    levels = F.explode(F.sequence(F.lit(0), F.lit(25)))
+    cell = [F.floor(c / F.pow(F.lit(2.0), "level")).cast("long").alias(f"c{i}") for i, c in enumerate(_unit_sphere(F.col("x"), F.col("y")))]
+    around = reach.withColumn("level", F.ceil(F.log2(F.col("reach") + 1)).cast("int")).select("station_id", "freeway_id", "level", "x", "y", *cell)
+    for axis in ("c0", "c1", "c2"):
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    at = spots.select("*", levels.alias("level")).select(
+        "site_id", "freeway_id", "level", F.col("x").alias("site_x"), F.col("y").alias("site_y"), *cell
+    )
+    near = around.join(at, ["freeway_id", "level", "c0", "c1", "c2"]).select(
+        "station_id", haversine_m(F.col("y"), F.col("x"), F.col("site_y"), F.col("site_x")).alias("distance_m"), "site_id"
+    )
+    nearest = near.groupBy("station_id").agg(F.min(F.struct("distance_m", "site_id")).alias("nearest"))
+    return stations.join(nearest, "station_id", "left").select("station_id", "freeway_id", "nearest.site_id", "nearest.distance_m")

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationfold.operators import congestion, detectors, geometry, imputation, quality, registry, rows, temporal, traffic, views
-from stationfold.plans import migrations, published_views, store
+from stationfold.operators import congestion, detectors, geometry, imputation, lane_counts, quality, registry, rows, temporal, traffic, views
+from stationfold.plans import exports, migrations, published_views, store
 from stationfold.plans.registry import RegistryFrames
 from stationfold.session import materialize, with_row_numbers, work_dir
 from stationfold.sources import ledger, snapshots
@@ -412,6 +412,16 @@ def stuck_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detectors.stuck_loops(read_table(spark, tables_dir, "monitor_readings"))
 
 
+def fill_lane_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lane count with an estimate, which fills missing counts so that volumes are complete."""
+    return lane_counts.fill_lane_counts(spark, read_table(spark, tables_dir, "monitor_readings"))
+
+
+def station_year_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings written to one file per station and calendar year, in a fresh store; lists what each file holds."""
+    return exports.write_station_years(spark, read_table(spark, tables_dir, "readings"), work_dir(spark, "station-years"))
+
+
 # ---- data quality --------------------------------------------------------------------------------------------
 
 
