@@ -225,8 +225,11 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _links(spark: SparkSession, docs: DataFrame, survivors: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets reach the similarity, as (src, dst)."""
-    survivors = materialize(spark, survivors.distinct(), "survivors")
+    """The pairs (a, b) whose shingle sets reach the similarity, as (src, dst); ``survivors`` holds each pair once.
+
+    Nothing groups the rows after these joins, so Spark may split the many pairs of one document over tasks.
+    """
+    survivors = materialize(spark, survivors, "survivors")
     ids = materialize(spark, survivors.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "survivor-ids")
     sets = materialize(spark, _texts_of(docs, ids).mapInPandas(_shingle_sets, "doc_id long, shingles array<long>"), "shingle-sets")
     both = survivors.join(_of(sets, "b", "shingles"), "b").join(_of(sets, "a", "shingles"), "a")
@@ -237,7 +240,7 @@ def _links(spark: SparkSession, docs: DataFrame, survivors: DataFrame) -> DataFr
         (F.size("shingles_a") + F.size("shingles_b")).cast("long").alias("total"),
     )
     reached = 100 * F.col("common") >= round(100 * SIMILARITY) * (F.col("total") - F.col("common"))
-    links = materialize(spark, common.where(reached).select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct(), "links")
+    links = materialize(spark, common.where(reached).select(F.col("a").alias("src"), F.col("b").alias("dst")), "links")
     discard(spark, sets)
     return links
 
@@ -291,7 +294,7 @@ def _surviving_left(spark: SparkSession, docs: DataFrame, open_rows: DataFrame,
                 yield pd.DataFrame(ids, columns=["a", "b"], dtype="int64")
 
     pairs = blocks(signed.where("outside"), "outside").join(blocks(signed, "whole"), "key")
-    return pairs.mapInPandas(compare, "a long, b long")
+    return pairs.mapInPandas(compare, "a long, b long").distinct()
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
