@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationfold.functions.lanes import COUNT_COLUMNS
+from stationfold.session import spread
 
 
 def stuck_loops(readings: DataFrame, min_hours: int = 24, min_times: int = 12) -> DataFrame:
@@ -16,14 +17,17 @@ def stuck_loops(readings: DataFrame, min_hours: int = 24, min_times: int = 12) -
     only the first and last period of each week are joined with their neighbours,
     so no task goes through all times of a busy station.
     """
-    lanes = F.array(*[F.struct(F.lit(i).alias("lane"), F.col(c).alias("n")) for i, c in enumerate(COUNT_COLUMNS, 1)])
-    counts = readings.select("station_id", "ts", F.explode(lanes).alias("l")).select("station_id", "l.lane", "ts", "l.n").where("n >= 0")
-    times = counts.groupBy("station_id", "lane", "ts").agg(F.when(F.min("n") == F.max("n"), F.min("n")).alias("stuck_count"))
-    week = F.date_trunc("week", "ts")
+    week = F.date_trunc("week", "ts").alias("week")
+    spread_out = spread(readings.select("station_id", week, "ts", *COUNT_COLUMNS), "station_id", "week")
+    valid = {c: F.when(F.col(c) >= 0, F.col(c)) for c in COUNT_COLUMNS}
+    limits = [f(n).alias(f"{k}_{c}") for c, n in valid.items() for k, f in (("least", F.min), ("most", F.max))]
+    lanes = [F.struct(F.lit(i).alias("lane"), F.col(f"least_{c}").alias("least"), F.col(f"most_{c}").alias("most")) for i, c in enumerate(COUNT_COLUMNS, 1)]
+    times = spread_out.groupBy("station_id", "week", "ts").agg(*limits).select("station_id", "week", "ts", F.inline(F.array(*lanes)))
+    times = times.where("least is not null").withColumn("stuck_count", F.when(F.col("least") == F.col("most"), F.col("least")))
     lane = ["station_id", "lane"]
     in_week = Window.partitionBy(*lane, "week").orderBy("ts")
     same = F.coalesce(F.col("stuck_count") == F.lag("stuck_count").over(in_week), F.lit(False))
-    times = times.withColumn("week", week).withColumn("begins", (~same).cast("int"))
+    times = times.withColumn("begins", (~same).cast("int"))
     periods = times.withColumn("period", F.sum("begins").over(in_week)).groupBy(*lane, "week", "period").agg(
         F.first("stuck_count").alias("stuck_count"),
         F.min("ts").alias("first_ts"),

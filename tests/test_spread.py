@@ -3,7 +3,7 @@
 import collections
 import datetime as dt
 
-from stationfold.operators import traffic
+from stationfold.operators import detectors, traffic
 from test_streaming import READING_SCHEMA
 
 
@@ -30,3 +30,8 @@ def test_repeated_readings_are_grouped_after_the_shuffle(spark):
     assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
     want = collections.Counter((r.station_id, r.ts, n) for r, n in collections.Counter(rows.collect()).items() if n > 1)
     assert collections.Counter(map(tuple, found.collect())) == want
+
+
+def test_lane_counts_are_grouped_after_the_shuffle(spark):
+    found = detectors.stuck_loops(readings(spark))
+    assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
