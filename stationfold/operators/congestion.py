@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationfold.functions.lanes import COUNT_COLUMNS, SPEED_COLUMNS
 from stationfold.operators.components import connected_components
 from stationfold.operators.temporal import with_version_in_force
-from stationfold.session import materialize, with_row_numbers
+from stationfold.session import materialize, spread, with_row_numbers
 
 # Speeds in mph that count as slow and as flowing again.
 SLOW, FAST = 40.0, 55.0
@@ -16,7 +16,9 @@ SLOW, FAST = 40.0, 55.0
 
 def lane_speeds(readings: DataFrame, *keys: Column) -> DataFrame:
     """Every lane speed of ``readings`` that is there and a number, with ``station_id`` and ``keys``, as rows counted by value."""
-    speeds = readings.select("station_id", *keys, F.explode(F.array(*SPEED_COLUMNS)).alias("speed"))
+    lanes = readings.select("station_id", *keys, F.array(*SPEED_COLUMNS).alias("speeds"))
+    groups = lanes.columns[:-1]
+    speeds = spread(lanes, *groups).select(*groups, F.explode("speeds").alias("speed"))
     speeds = speeds.where(F.col("speed").isNotNull() & ~F.isnan("speed"))
     return speeds.groupBy(*speeds.columns).agg(F.count(F.lit(1)).alias("n"))
 
@@ -30,8 +32,9 @@ def exact_percentiles(counts: DataFrame, keys: list[str], value: str, percents:
     tells where each rank lies. Only the values next to that number are then put
     in order, so no task sorts a whole group.
     """
-    distinct = counts.groupBy(*keys, value).agg(F.sum("n").alias("n"))
-    whole = distinct.groupBy(*keys, F.rint(value).alias("near")).agg(F.sum("n").alias("n"))
+    near = spread(counts.select(*keys, F.rint(value).alias("near"), value, "n"), *keys, "near")
+    distinct = near.groupBy(*keys, "near", value).agg(F.sum("n").alias("n"))
+    whole = distinct.groupBy(*keys, "near").agg(F.sum("n").alias("n"))
     group = Window.partitionBy(*keys)
     before = F.coalesce(F.sum("n").over(group.orderBy("near").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     whole = whole.select(*keys, "near", "n", before.alias("before"), F.sum("n").over(group).alias("total"))
@@ -39,7 +42,7 @@ def exact_percentiles(counts: DataFrame, keys: list[str], value: str, percents:
     wanted = whole.select(*keys, "near", "total", *[F.when(r.between(1, F.col("n")), r).alias(f"nth_{name}") for name, r in nth.items()])
     wanted = wanted.where(F.coalesce(*[f"nth_{name}" for name in percents]).isNotNull())
     upto = F.sum("n").over(Window.partitionBy(*keys, "near").orderBy(value))
-    ranked = distinct.withColumn("near", F.rint(value)).join(wanted, [*keys, "near"]).withColumn("upto", upto)
+    ranked = distinct.join(wanted, [*keys, "near"]).withColumn("upto", upto)
     found = [F.min(F.when(F.col("upto") >= F.col(f"nth_{name}"), F.col(value))).alias(name) for name in percents]
     return ranked.groupBy(*keys).agg(F.first("total").alias("n"), *found)
 

@@ -3,7 +3,8 @@
 import collections
 import datetime as dt
 
-from stationfold.operators import detectors, traffic
+from stationfold.operators import congestion, detectors, traffic
+from pyspark.sql import functions as F
 from test_streaming import READING_SCHEMA
 
 
@@ -35,3 +36,8 @@ def test_repeated_readings_are_grouped_after_the_shuffle(spark):
 def test_lane_counts_are_grouped_after_the_shuffle(spark):
     found = detectors.stuck_loops(readings(spark))
     assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
+
+
+def test_lane_speeds_are_counted_after_the_shuffle(spark):
+    found = congestion.lane_speeds(readings(spark), F.date_trunc("hour", "ts").alias("hour"))
+    assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
