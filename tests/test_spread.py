@@ -41,3 +41,11 @@ def test_lane_counts_are_grouped_after_the_shuffle(spark):
 def test_lane_speeds_are_counted_after_the_shuffle(spark):
     found = congestion.lane_speeds(readings(spark), F.date_trunc("hour", "ts").alias("hour"))
     assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
+
+
+def test_percentiles_are_found_after_the_shuffle(spark):
+    counts = spark.createDataFrame([(k, float(v), 1 + v % 3) for k in range(3) for v in range(40)], "station_id bigint, speed double, n bigint")
+    found = congestion.exact_percentiles(counts, ["station_id"], "speed", {"free_speed": 85})
+    assert not [step for step in steps_before_shuffle(found) if "Aggregate" in step]
+    speeds = sorted(float(v) for v in range(40) for _ in range(1 + v % 3))
+    assert {tuple(r) for r in found.collect()} == {(k, len(speeds), speeds[-(-85 * len(speeds) // 100) - 1]) for k in range(3)}
