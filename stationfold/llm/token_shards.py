@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # A shard is closed once it has this many tokens; its last document stays whole.
 SHARD_TOKENS = 1 << 20
@@ -49,7 +51,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, tokens: np.ndarray) -> WaveletMatrix:
         zeros, planes, before = [], [], []
-        for bit in reversed(range(max(1, int(tokens.max(initial=0)).bit_length()))):
+        most = int(tokens.max(initial=0))
+        tokens = tokens.astype(np.min_scalar_type(most))
+        for bit in reversed(range(max(1, most.bit_length()))):
             ones = (tokens & tokens.dtype.type(1 << bit)).astype(bool)
             plane = np.packbits(ones)
             planes.append(plane.tobytes())
@@ -74,14 +78,14 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence."""
-        tokens = np.zeros(self.size, np.uint32)
+        tokens = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(np.frombuffer(self.planes[level], np.uint8), count=self.size).astype(bool)
             above = np.empty_like(tokens)
             above[~ones] = tokens[: self.zeros[level]]
-            above[ones] = tokens[self.zeros[level] :] | np.uint32(1 << (len(self.planes) - 1 - level))
+            above[ones] = tokens[self.zeros[level] :] | tokens.dtype.type(1 << (len(self.planes) - 1 - level))
             tokens = above
-        return tokens
+        return tokens.astype(np.uint32)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The tokens at the given places."""
@@ -138,17 +142,22 @@ class _Spellings:
         self.known: dict[str, int] = {}
         self.first, self.size, self.tokens = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint32)
 
-    def missing(self, pieces: list[str]) -> list[str]:
-        return [p for p in dict.fromkeys(pieces) if p not in self.known]
-
     def add(self, pieces: list[str], sizes: np.ndarray, tokens: np.ndarray) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.first = np.concatenate((self.first, len(self.tokens) + np.cumsum(sizes) - sizes))
         self.size = np.concatenate((self.size, sizes))
         self.tokens = np.concatenate((self.tokens, tokens))
 
-    def places(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+    def places(self, pieces: list[str], spell: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The places of ``pieces`` among the known ones; ``spell`` gives the sizes and tokens of new ones."""
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(places < 0)
+        if len(unknown):
+            new = [pieces[i] for i in unknown.tolist()]
+            distinct = list(dict.fromkeys(new))
+            self.add(distinct, *spell(distinct))
+            places[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        return places
 
     def spelled(self, places: np.ndarray) -> np.ndarray:
         """The tokens of known pieces in a row."""
@@ -173,24 +182,36 @@ class _Encoder:
             settings = file.read()
         self.tokenizer = Tokenizer.from_str(settings)
         parts = json.loads(settings)
-        splitter = parts.get("pre_tokenizer") or {}
+        splitter, model, vocabulary = parts.get("pre_tokenizer") or {}, parts["model"], self.tokenizer.get_vocab()
         plain = splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space") and not parts.get("normalizer")
+        # Every byte of a text is then in one token, and stands there as one character.
+        plain &= model.get("type") == "BPE" and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix")
+        plain &= vocabulary.keys() >= set(ByteLevel.alphabet())
         # Added tokens are found in the text as it is, so a cut must not go through one.
         self.cuts = plain and all(re.fullmatch(r"[!-@\[-`{-~][!-~]*", t["content"]) for t in parts.get("added_tokens", []))
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.words, self.parts = _Spellings(), _Spellings()
 
     def _places(self, words: list[str]) -> np.ndarray:
-        """The places of ``words`` among the known ones; new words are encoded in two parts."""
-        if new := self.words.missing(words):
-            ends = [m.end() if (m := self.LETTERS.match(w)) else len(w) for w in new]
-            parts = [part for w, end in zip(new, ends, strict=True) for part in (w[:end], w[end:])]
-            if unseen := self.parts.missing(parts):
-                encoded = self.tokenizer.encode(unseen, is_pretokenized=True, add_special_tokens=False)
-                sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(unseen))
-                self.parts.add(unseen, sizes, np.array(encoded.ids, np.uint32))
-            places = self.parts.places(parts)
-            self.words.add(new, self.parts.size[places].reshape(-1, 2).sum(axis=1), self.parts.spelled(places))
-        return self.words.places(words)
+        return self.words.places(words, self._spell_words)
+
+    def _spell_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each word, and the tokens. Words are encoded in two parts."""
+        parts = []
+        for word in words:
+            letters = self.LETTERS.match(word)
+            end = letters.end() if letters else len(word)
+            parts += word[:end], word[end:]
+        places = self.parts.places(parts, self._spell_parts)
+        return self.parts.size[places].reshape(-1, 2).sum(axis=1), self.parts.spelled(places)
+
+    def _spell_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts, encoded together. Their lengths in bytes tell whose the tokens are."""
+        encoded = self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)[0]
+        tokens = np.array(encoded.ids, np.uint32)
+        ends = np.cumsum(pc.binary_length(pa.array(parts, pa.large_string())).to_numpy())
+        return np.diff(np.searchsorted(np.cumsum(self.token_bytes[tokens]), ends, side="right"), prepend=0), tokens
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; NULL counts as an empty text."""
@@ -209,7 +230,7 @@ class _Encoder:
         starts = words.offsets.to_numpy()
         flat = words.flatten()
         coded = flat.dictionary_encode()
-        places = self._places([" " + w for w in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
+        places = self._places([" " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)])[coded.indices.to_numpy()]
         # The first word of a text has no space before it.
         places[starts[:-1]] = self._places(flat.take(pa.array(starts[:-1])).to_pylist())
         ends = np.concatenate(([0], np.cumsum(self.words.size[places])))[starts[1:]]

@@ -113,6 +113,13 @@ def test_bit_planes_answer_like_a_plain_array(size, most):
         assert planes.count(token, size // 2) == (tokens[: size // 2] == token).sum()
 
 
+def test_parts_of_words_encoded_together_keep_their_own_tokens(tokenizer):
+    whole, encoder = Tokenizer.from_file(tokenizer), token_shards._Encoder(tokenizer)
+    parts = ["", " the", "", "ß", " größer", ".\n", "日本", "\x00", " the", ""]
+    sizes, tokens = encoder._spell_parts(parts)
+    assert [t.tolist() for t in np.split(tokens, np.cumsum(sizes))[:-1]] == [whole.encode(p, add_special_tokens=False).ids for p in parts]
+
+
 def test_token_shards_give_the_documents_back(spark, tokenizer, tmp_path):
     rng, whole = random.Random(1), Tokenizer.from_file(tokenizer)
     rows = [(i * 7 % 101, " ".join(rng.choices(["one", "two,", "three.\n", "ünd", "4"], k=rng.randrange(60)))) for i in range(101)]
