@@ -42,7 +42,8 @@ def exact_percentiles(counts: DataFrame, keys: list[str], value: str, percents:
     wanted = whole.select(*keys, "near", "total", *[F.when(r.between(1, F.col("n")), r).alias(f"nth_{name}") for name, r in nth.items()])
     wanted = wanted.where(F.coalesce(*[f"nth_{name}" for name in percents]).isNotNull())
     upto = F.sum("n").over(Window.partitionBy(*keys, "near").orderBy(value))
-    ranked = distinct.join(wanted, [*keys, "near"]).withColumn("upto", upto)
+    # The values are passed by the few wanted numbers, so a task sorts only those that match.
+    ranked = distinct.join(wanted.hint("shuffle_hash"), [*keys, "near"]).withColumn("upto", upto)
     found = [F.min(F.when(F.col("upto") >= F.col(f"nth_{name}"), F.col(value))).alias(name) for name in percents]
     return ranked.groupBy(*keys).agg(F.first("total").alias("n"), *found)
 
