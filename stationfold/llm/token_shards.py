@@ -11,6 +11,7 @@ loads the planes of one shard, or only the documents' offsets.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -241,6 +242,8 @@ class _Encoder:
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
     """One encoder for all tasks of a worker process, which share its words."""
+    # Spark already runs a task on each core. Threads of the tokenizer would each keep memory besides.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _Encoder(path)
 
 

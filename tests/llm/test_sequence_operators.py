@@ -120,6 +120,13 @@ def test_parts_of_words_encoded_together_keep_their_own_tokens(tokenizer):
     assert [t.tolist() for t in np.split(tokens, np.cumsum(sizes))[:-1]] == [whole.encode(p, add_special_tokens=False).ids for p in parts]
 
 
+def test_tasks_encode_without_threads_of_their_own(tokenizer, monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    token_shards._encoder.cache_clear()
+    token_shards._encoder(tokenizer)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 def test_token_shards_give_the_documents_back(spark, tokenizer, tmp_path):
     rng, whole = random.Random(1), Tokenizer.from_file(tokenizer)
     rows = [(i * 7 % 101, " ".join(rng.choices(["one", "two,", "three.\n", "ünd", "4"], k=rng.randrange(60)))) for i in range(101)]
