@@ -189,6 +189,40 @@ def test_a_load_rewrites_only_the_parts_of_its_stations(spark, tmp_path):
     assert {r["station_id"]: r["n_versions"] for r in result.stations.collect()} == {i: 1 + (i == 7) for i in range(1, 60)}
 
 
+def test_a_load_folds_added_rows_without_rereading_the_log(spark, tmp_path):
+    def dated(day, *lines, feed="t"):
+        return f"/{feed}/d07_text_meta_2014_{day}.txt", list(lines)
+
+    loads = [
+        [dated(f"0{m}_01", line(1, lanes=m), line(2, lat=f"34.{m}", lon="")) for m in (3, 4, 5)] + [dated("06_01", line(2, lat="", lon="-118.6"))],
+        [dated("04_15", line(1, lat="33.5", lanes=7), line(2, lat="", lon="-118.4", fwy="5"))],  # moves the row that locates station 2
+        [dated("04_01", line(1, lanes=8, name="Elm St"), feed="a")],  # takes over a version that station 1 has
+        [dated("07_01", line(1, lat="", name="Oak St"), line(3))],
+    ]
+    full, root = str(tmp_path / "full"), str(tmp_path / "s")
+    store.load_snapshots(spark, listing(spark, sum(loads, [])), full)
+    runs = [store.load_snapshots(spark, listing(spark, files), root).generation for files in loads]
+    folded = [spark.read.parquet(f"{root}/refold/run={run}").count() for run in runs]
+    assert folded == [7, 2, 5, 2]
+    for name in store.table_schemas(spark):
+        want, got = [store.RegistryStore(spark, folder).table(name) for folder in (full, root)]
+        if name != "deciding_rows":  # these may hold more rows than needed
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
+def test_a_file_of_a_load_that_died_is_folded_later(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "s")
+    a, b, c = [listing(spark, [(f"/t/d07_text_meta_2014_0{m}_01.txt", [line(m)])]) for m in (1, 2, 3)]
+    store.load_snapshots(spark, a, root)
+    with monkeypatch.context() as m:
+        m.setattr(store.RegistryStore, "publish", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.load_snapshots(spark, b, root)
+    store.add_point_fixes(spark, root, spark.createDataFrame([(1, 33.0, None)], "station_id long, latitude double, longitude double"))
+    store.load_snapshots(spark, c, root)
+    assert {r["station_id"] for r in store.load_snapshots(spark, b, root).stations.collect()} == {1, 2, 3}
+
+
 def positions(spark, root):
     found = store.RegistryStore(spark, root).points().where("srid = 4326").collect()
     return {r["station_id"]: (r["x"], r["y"]) for r in found}
